@@ -49,15 +49,23 @@ def evaluable(scored: DataFrame, status_col: str | None = "status") -> DataFrame
     return scored.where(cond)
 
 
-def confusion_counts(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """tp, fp, fn, tn and n per group of evaluable rows."""
+def _tally(cond: Column | None, weight: str | None) -> Column:
+    """Rows meeting ``cond`` (all rows when None), or the sum of their weights."""
+    if weight is None:
+        return F.count_if(cond) if cond is not None else F.count(F.lit(1))
+    w = F.col(weight) if cond is None else F.when(cond, F.col(weight))
+    return F.coalesce(F.sum(w), F.lit(0)).cast("bigint")
+
+
+def confusion_counts(rows: DataFrame, keys: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """tp, fp, fn, tn and n per group of evaluable rows (``weight``: rows stand for that many requests)."""
     label, pred = F.col("label"), F.col("prediction")
     return rows.groupBy(*keys).agg(
-        F.count_if((label == 1) & (pred == 1)).alias("tp"),
-        F.count_if((label == 0) & (pred == 1)).alias("fp"),
-        F.count_if((label == 1) & (pred == 0)).alias("fn"),
-        F.count_if((label == 0) & (pred == 0)).alias("tn"),
-        F.count(F.lit(1)).alias("n"),
+        _tally((label == 1) & (pred == 1), weight).alias("tp"),
+        _tally((label == 0) & (pred == 1), weight).alias("fp"),
+        _tally((label == 1) & (pred == 0), weight).alias("fn"),
+        _tally((label == 0) & (pred == 0), weight).alias("tn"),
+        _tally(None, weight).alias("n"),
     )
 
 
@@ -81,9 +89,9 @@ def f1_expr() -> Column:
     return _ratio(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn"))
 
 
-def classification_metrics(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def classification_metrics(rows: DataFrame, keys: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """accuracy, precision, recall and f1_score per group (0 where undefined)."""
-    return confusion_counts(rows, keys).select(
+    return confusion_counts(rows, keys, weight).select(
         *keys, accuracy_expr().alias("accuracy"), precision_expr().alias("precision"),
         recall_expr().alias("recall"), f1_expr().alias("f1_score"),
     )
@@ -98,7 +106,8 @@ def _below_window(keys: Sequence[str], extra: Sequence[str], order: str) -> Wind
     return Window.partitionBy(*keys, *extra).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def roc_auc(rows: DataFrame, keys: Sequence[str] = (), buckets: int = AUC_BUCKETS) -> DataFrame:
+def roc_auc(rows: DataFrame, keys: Sequence[str] = (), buckets: int = AUC_BUCKETS,
+            weight: str | None = None) -> DataFrame:
     """Exact ROC AUC per group: share of (positive, negative) pairs ranked right, ties half.
 
     Null when a group has no positive or no negative row. Pair counts are
@@ -107,7 +116,7 @@ def roc_auc(rows: DataFrame, keys: Sequence[str] = (), buckets: int = AUC_BUCKET
     keys = list(keys)
     label = F.col("label")
     scores = rows.groupBy(*keys, "probability").agg(
-        F.count_if(label == 1).alias("p"), F.count_if(label == 0).alias("n"),
+        _tally(label == 1, weight).alias("p"), _tally(label == 0, weight).alias("n"),
     ).withColumn("bucket", _score_bucket(buckets))
     per_bucket = scores.groupBy(*keys, "bucket").agg(F.sum("n").alias("nb"))
     per_bucket = per_bucket.withColumn(
@@ -156,13 +165,13 @@ def roc_auc_binned(rows: DataFrame, keys: Sequence[str] = (), buckets: int = BIN
     )
 
 
-def metric_table(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def metric_table(rows: DataFrame, keys: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """The five metrics per group, wide: keys, accuracy, precision, recall, f1_score, roc_auc."""
     keys = list(keys)
     if not keys:
         tagged = rows.withColumn("_all", F.lit(0))
-        return metric_table(tagged, ["_all"]).drop("_all")
-    return classification_metrics(rows, keys).join(roc_auc(rows, keys), keys, "left")
+        return metric_table(tagged, ["_all"], weight).drop("_all")
+    return classification_metrics(rows, keys, weight).join(roc_auc(rows, keys, weight=weight), keys, "left")
 
 
 def to_long(wide: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -170,9 +179,9 @@ def to_long(wide: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return wide.unpivot(list(keys), METRICS, "metric", "value")
 
 
-def metric_report(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def metric_report(rows: DataFrame, keys: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """The five metrics per group in long form: keys, metric, value."""
-    return to_long(metric_table(rows, keys), keys)
+    return to_long(metric_table(rows, keys, weight), keys)
 
 
 def gate(report: DataFrame, thresholds: Mapping[str, float], keys: Sequence[str] = ()) -> DataFrame:

@@ -187,7 +187,7 @@ def score_with_version(spark: SparkSession, table: DataFrame, version: int | Non
     return scored, bad
 
 
-def _ensure_published(spark: SparkSession, data_dir: str) -> None:
+def ensure_published(spark: SparkSession, data_dir: str) -> None:
     ms = store(spark)
     if ms.latest_version(MODEL_NAME) is None:
         train_and_publish(spark, data_dir)
@@ -195,7 +195,7 @@ def _ensure_published(spark: SparkSession, data_dir: str) -> None:
 
 def score_published_table(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
     """Score current records with a published version (requested, else Champion, else latest)."""
-    _ensure_published(spark, data_dir)
+    ensure_published(spark, data_dir)
     scored, bad = score_with_version(spark, FT.features(spark, data_dir), version)
     folder = job_folder(spark, "tables")
     write_table(bad, os.path.join(folder, "scoring_quarantine"))
@@ -204,7 +204,7 @@ def score_published_table(spark: SparkSession, data_dir: str, version: int | Non
 
 def predict_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every usable feature row with the latest published model; overwrites the predictions table."""
-    _ensure_published(spark, data_dir)
+    ensure_published(spark, data_dir)
     ms = store(spark)
     version = ms.latest_version(MODEL_NAME)
     model = ms.load(MODEL_NAME, version)
