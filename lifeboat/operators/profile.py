@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,38 +37,70 @@ def describe_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     return df.agg(*aggs).select(F.inline(row))
 
 
-def _pair_stats(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    aggs = []
-    for i, (x, y) in enumerate(pairs):
-        aggs += [F.regr_count(_num(y), _num(x)).alias(f"c{i}"), F.regr_sxy(_num(y), _num(x)).alias(f"xy{i}"),
-                 F.regr_sxx(_num(y), _num(x)).alias(f"xx{i}"), F.regr_syy(_num(y), _num(x)).alias(f"yy{i}")]
-    return df.agg(*aggs)
-
+def _pair_moments(df: DataFrame, cols: Sequence[str], pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """Pairwise-complete Pearson correlation of column index pairs: ``i, j, corr``.
 
-def _pearson(i: int, same: bool) -> Column:
-    c, xy, xx, yy = (F.col(f"{k}{i}") for k in ("c", "xy", "xx", "yy"))
-    defined = (c >= 2) & (xx > 0) & (yy > 0)
-    value = F.lit(1.0) if same else F.least(F.lit(1.0), F.greatest(F.lit(-1.0), xy / F.sqrt(xx * yy)))
-    return F.when(defined, value)
+    Each partition computes, with a few NumPy matrix products over its rows,
+    the masked moments of every column pair: complete-row counts, sums, sums
+    of squares and cross products over the rows where both columns are
+    present. Spark adds the partitions' k x k partials (a shuffle of
+    partitions x k^2 small rows). Values are shifted by their column minimum
+    first, so a constant column has exactly zero spread and its correlations
+    are null. Null (and NaN, which the project treats as missing) is absent.
+    """
+    k = len(cols)
+    mins = df.agg(*[F.min(_num(c)).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    shift = np.array([float(mins[i]) if mins[i] is not None else 0.0 for i in range(k)])
+    ii, jj = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
+
+    def partials(batches):
+        n = np.zeros((k, k))
+        sx = np.zeros((k, k))
+        sxx = np.zeros((k, k))
+        sxy = np.zeros((k, k))
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float, na_value=np.nan)
+            present = ~np.isnan(x)
+            m = present.astype(float)
+            zv = np.where(present, x - shift, 0.0)
+            n += m.T @ m
+            sx += zv.T @ m
+            sxx += (zv * zv).T @ m
+            sxy += zv.T @ zv
+        yield pd.DataFrame({"i": ii.ravel(), "j": jj.ravel(), "n": n.ravel(), "sx": sx.ravel(), "sy": sx.T.ravel(),
+                            "sxx": sxx.ravel(), "syy": sxx.T.ravel(), "sxy": sxy.ravel()})
+
+    values = df.select(*[_num(c).alias(f"c{i}") for i, c in enumerate(cols)])
+    schema = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
+    sums = values.mapInPandas(partials, schema).groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
+    n = F.col("n")
+    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    defined = (n >= 2) & (vx > 0) & (vy > 0)
+    value = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
+        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cxy / F.sqrt(vx * vy))))
+    computed = sums.select("i", "j", F.when(defined, value).alias("corr"))
+    wanted = df.sparkSession.createDataFrame([(i, j) for i, j in pairs], "i int, j int")
+    return wanted.join(computed, ["i", "j"], "left")
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over pairwise-complete rows.
 
     Null (never NaN) when fewer than two complete rows exist or a side is
-    constant over them. Each unordered pair is aggregated once and emitted in
+    constant over them. Each unordered pair is computed once and emitted in
     both orders, so the matrix is exactly symmetric with a diagonal of 1.
     """
     cols = list(cols)
-    pairs = [(cols[i], cols[j]) for i in range(len(cols)) for j in range(i, len(cols))]
-    stats = _pair_stats(df, pairs)
-    entries = []
-    for i, (x, y) in enumerate(pairs):
-        r = _pearson(i, x == y)
-        entries.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), r.alias("corr")))
-        if x != y:
-            entries.append(F.struct(F.lit(y).alias("x"), F.lit(x).alias("y"), r.alias("corr")))
-    return stats.select(F.inline(F.array(*entries)))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    half = _pair_moments(df, cols, pairs)
+    names = F.array(*[F.lit(c) for c in cols])
+    x, y = F.element_at(names, F.col("i") + 1), F.element_at(names, F.col("j") + 1)
+    both = F.when(F.col("i") == F.col("j"), F.array(F.struct(x.alias("x"), y.alias("y")))).otherwise(
+        F.array(F.struct(x.alias("x"), y.alias("y")), F.struct(y.alias("x"), x.alias("y"))))
+    return half.select(F.explode(both).alias("p"), "corr").select("p.x", "p.y", "corr")
 
 
 def label_correlation(df: DataFrame, label: str, cols: Sequence[str]) -> DataFrame:
@@ -75,11 +110,12 @@ def label_correlation(df: DataFrame, label: str, cols: Sequence[str]) -> DataFra
     name. The ranking window runs over one row per column only.
     """
     cols = list(cols)
-    pairs = [(label, c) for c in cols]
-    stats = _pair_stats(df, pairs)
-    entries = [F.struct(F.lit(c).alias("column"), _pearson(i, c == label).alias("corr")) for i, (_, c) in enumerate(pairs)]
+    everything = [label] + [c for c in cols if c != label]
+    half = _pair_moments(df, everything, [(0, j) for j in range(len(everything))])
+    name = F.element_at(F.array(*[F.lit(c) for c in everything]), F.col("j") + 1)
+    ranked = half.select(name.alias("column"), "corr").where(F.col("column").isin(*cols))
     w = Window.orderBy(F.col("corr").desc_nulls_last(), F.col("column").asc())
-    return stats.select(F.inline(F.array(*entries))).withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
 def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] = (0.25, 0.5, 0.75),
