@@ -19,10 +19,18 @@ def arrival_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, name: str = "arrivals") -> DataFrame:
-    """Parse lines with the raw schema, write quarantined lines and good rows; returns the good rows."""
-    good, bad = CSV.parse(lines)
-    write_table(bad, job_folder(spark, "tables", f"{name}_quarantine"))
-    return write_table(good, job_folder(spark, "tables", f"{name}_raw"))
+    """Parse lines with the raw schema, write quarantined lines and good rows; returns the good rows.
+
+    Lines are classified once and kept (memory, spilling to disk) for both
+    writes, so each line is tokenised a single time.
+    """
+    classified = CSV.classify(lines).persist()
+    try:
+        good, bad = CSV.split_classified(classified)
+        write_table(bad, job_folder(spark, "tables", f"{name}_quarantine"))
+        return write_table(good, job_folder(spark, "tables", f"{name}_raw"))
+    finally:
+        classified.unpersist()
 
 
 def ingest_arrival_csv(spark: SparkSession, data_dir: str) -> DataFrame:

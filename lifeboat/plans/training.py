@@ -100,6 +100,19 @@ def search_forest(spark: SparkSession, data_dir: str, max_evals: int = 10, seed:
     return write_table(_trials_frame(spark, trials), os.path.join(folder, "trials"))
 
 
+def tpe_search(spark: SparkSession, data_dir: str, max_evals: int = 10, seed: int = 42,
+               parallelism: int = 2) -> DataFrame:
+    """Tune the forest with the tree-structured Parzen estimator; writes and returns the trials table."""
+    folder = run_folder(spark, "tpe_search")
+    split = split_table(spark, FT.features(spark, data_dir), 0.2, seed, folder).persist()
+    try:
+        trials, _ = FO.tpe_search(split.where("split = 'train'"), split.where("split = 'holdout'"),
+                                  R.FEATURE_COLUMNS, R.LABEL, R.ID, max_evals, seed, parallelism=parallelism)
+    finally:
+        split.unpersist()
+    return write_table(_trials_frame(spark, trials), os.path.join(folder, "trials"))
+
+
 def publish_from_table(spark: SparkSession, table: DataFrame, root: str | None = None, model_name: str = MODEL_NAME,
                        max_evals: int = 10, test_size: float = 0.2, seed: int = 42,
                        parallelism: int = 4) -> tuple[int, DataFrame]:

@@ -92,14 +92,18 @@ def classify(lines: DataFrame, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
     return tokens.select(*LINE_COLUMNS, kind.alias("kind"), *values)
 
 
-def parse(lines: DataFrame, schema: T.StructType = RAW_SCHEMA) -> tuple[DataFrame, DataFrame]:
-    """(good rows: file_name, line_no and typed fields; quarantined lines: file_name, line_no, line)."""
-    classified = classify(lines, schema)
+def split_classified(classified: DataFrame, schema: T.StructType = RAW_SCHEMA) -> tuple[DataFrame, DataFrame]:
+    """(good rows, quarantined lines) of classified lines."""
     good = classified.where(F.col("kind") == "good").select("file_name", "line_no", *[f.name for f in schema.fields])
     bad = classified.where(F.col("kind") == "bad").select(*LINE_COLUMNS)
     return good, bad
 
 
+def parse(lines: DataFrame, schema: T.StructType = RAW_SCHEMA) -> tuple[DataFrame, DataFrame]:
+    """(good rows: file_name, line_no and typed fields; quarantined lines: file_name, line_no, line)."""
+    return split_classified(classify(lines, schema), schema)
+
+
 def audit(lines: DataFrame, label: str = "Survived", schema: T.StructType = RAW_SCHEMA) -> DataFrame:
     """Per file: physical lines, headers, blanks, good and quarantined lines, and labelled good lines."""
     k = F.col("kind")

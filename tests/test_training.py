@@ -93,3 +93,24 @@ def test_publish_validate_promote_and_resolve(spark, table, tmp_path):
     assert ms.resolve("m") == (1, "alias")
     with pytest.raises(ValueError):
         TRN.score_with_version(spark, table.withColumn("Age", F.col("Age").cast("float")), 1, root, "m")
+
+
+def test_tpe_prefers_good_regions():
+    import random
+    grid = FO.GRID
+    good = FO.ForestParams(150, 10, 2)
+    history = [(good, 0.9), (FO.ForestParams(50, 3, 10), 0.6), (FO.ForestParams(50, 3, 5), 0.61),
+               (FO.ForestParams(100, 3, 10), 0.62), (FO.ForestParams(50, 5, 10), 0.63)]
+    tried = {p for p, _ in history}
+    picks = [FO.tpe_suggest(history, random.Random(s), grid, exclude=tried) for s in range(40)]
+    assert sum(p.max_depth == 10 for p in picks) > sum(p.max_depth == 3 for p in picks)
+    assert all(p not in tried for p in picks)
+
+
+def test_tpe_search_runs(spark, split):
+    train, holdout = split.where("split = 'train'"), split.where("split = 'holdout'")
+    grid = {"n_estimators": [5, 10], "max_depth": [2, 3], "min_samples_split": [2]}
+    trials, best = FO.tpe_search(train, holdout, R.FEATURE_COLUMNS, R.LABEL, R.ID, 3, 42, 2, 1, grid)
+    assert [t.trial for t in trials] == [0, 1, 2]
+    assert len({t.params for t in trials}) == 3
+    assert best.roc_auc == max(t.roc_auc for t in trials)
