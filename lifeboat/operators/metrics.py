@@ -118,10 +118,12 @@ def roc_auc(rows: DataFrame, keys: Sequence[str] = (), buckets: int = AUC_BUCKET
     scores = rows.groupBy(*keys, "probability").agg(
         _tally(label == 1, weight).alias("p"), _tally(label == 0, weight).alias("n"),
     ).withColumn("bucket", _score_bucket(buckets))
-    per_bucket = scores.groupBy(*keys, "bucket").agg(F.sum("n").alias("nb"))
+    # Both branches read the same per-score counts (p is kept so that column
+    # pruning leaves them identical), so Spark computes them once and reuses the exchange.
+    per_bucket = scores.groupBy(*keys, "bucket").agg(F.sum("n").alias("nb"), F.sum("p").alias("pb"))
     per_bucket = per_bucket.withColumn(
         "neg_before", F.coalesce(F.sum("nb").over(_below_window(keys, [], "bucket")), F.lit(0))
-    ).drop("nb")
+    ).where(F.col("pb") + F.col("nb") >= 0).drop("nb", "pb")
     ranked = scores.join(per_bucket, [*keys, "bucket"]).withColumn(
         "below",
         F.col("neg_before") + F.coalesce(F.sum("n").over(_below_window(keys, ["bucket"], "probability")), F.lit(0)),

@@ -14,7 +14,7 @@ from lifeboat.functions import recipe as R
 from lifeboat.operators import profile
 from lifeboat.operators.split import stratified_split as split_rows
 from lifeboat.plans.manifest import current, manifest
-from lifeboat.session import job_folder
+from lifeboat.session import job_folder, run_folder
 from lifeboat.sources.tables import write_table
 
 NON_ID_COLUMNS = [c for c in R.TABLE_COLUMNS if c != R.ID]
@@ -25,6 +25,15 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.build_features(current(spark, data_dir))
 
 
+def written_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table written once for this run and read back.
+
+    Jobs that read the feature table more than once use it, so the merge of
+    landed records runs a single time and the later reads start from files.
+    """
+    return write_table(features(spark, data_dir), run_folder(spark, "features"))
+
+
 def feature_table_path(spark: SparkSession) -> str:
     return job_folder(spark, "tables", "features")
 
@@ -58,7 +67,7 @@ def vectors(table: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def assemble_feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model feature arrays per passenger; rows with a null feature go to quarantine."""
-    good, bad = vectors(features(spark, data_dir))
+    good, bad = vectors(written_features(spark, data_dir))
     write_table(bad, job_folder(spark, "tables", "feature_vector_quarantine"))
     return good
 
@@ -70,12 +79,12 @@ def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every ordered pair of the 21 non-id columns."""
-    return profile.correlation_matrix(features(spark, data_dir), NON_ID_COLUMNS)
+    return profile.correlation_matrix(written_features(spark, data_dir), NON_ID_COLUMNS)
 
 
 def label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 21 non-id columns ranked by signed correlation with the label."""
-    return profile.label_correlation(features(spark, data_dir), R.LABEL, NON_ID_COLUMNS)
+    return profile.label_correlation(written_features(spark, data_dir), R.LABEL, NON_ID_COLUMNS)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +99,7 @@ def labelled(table: DataFrame) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Exact stratified train/holdout assignment of the labelled feature rows."""
-    rows = labelled(features(spark, data_dir)).select(R.ID, R.LABEL)
+    rows = labelled(written_features(spark, data_dir)).select(R.ID, R.LABEL)
     return split_rows(rows, R.LABEL, R.ID, test_size, seed).select(R.ID, R.LABEL, "split")
 
 
@@ -102,7 +111,7 @@ def split_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the raw, current and feature tables and of each split."""
     raw = manifest(spark, data_dir)
-    feats = features(spark, data_dir)
+    feats = written_features(spark, data_dir)
     stage = F.col("stage")
     parts = [
         raw.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("raw").alias("stage"), "n_rows"),
