@@ -203,3 +203,17 @@ def gate(report: DataFrame, thresholds: Mapping[str, float], keys: Sequence[str]
     )
     w = Window.partitionBy(*keys)
     return checked.withColumn("all_passed", F.min(F.col("passed").cast("int")).over(w) == 1)
+
+
+def calibration(rows: DataFrame, keys: Sequence[str] = (), bins: int = 10) -> DataFrame:
+    """Per group and equal-width probability bin: rows, mean probability and observed positive rate.
+
+    Bin b holds probabilities in [b / bins, (b + 1) / bins); a probability of
+    exactly 1 falls in the last bin. A well calibrated model has a mean
+    probability close to the positive rate in every bin.
+    """
+    p = F.col("probability")
+    b = F.least(F.greatest(F.floor(p * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    return rows.groupBy(*keys, b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(p).alias("mean_probability"),
+        F.avg((F.col("label") == 1).cast("double")).alias("positive_rate"))

@@ -90,6 +90,11 @@ def champion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_name", F.col("model_version").alias("version"), "metric", "value")
 
 
+def calibration_by_version(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Per served version and probability decile: requests, mean probability and observed survival rate."""
+    return MX.calibration(evaluable_requests(spark, data_dir), VERSION, bins)
+
+
 def approx_daily_unique_passengers(spark: SparkSession, data_dir: str, lg_config_k: int = 16) -> DataFrame:
     """Requests and approximate distinct passengers per served version and UTC day.
 

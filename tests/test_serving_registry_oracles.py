@@ -8,7 +8,7 @@ from lifeboat.plans import serving as SV
 from lifeboat.plans.sql import load_sql
 from tests.oracle import assert_same, duck
 
-SERVING = ["confusion_matrix", "accuracy", "precision", "recall", "f1_score", "roc_auc", "metric_report",
+SERVING = ["calibration_by_version", "confusion_matrix", "accuracy", "precision", "recall", "f1_score", "roc_auc", "metric_report",
            "acceptance_gate", "champion_metrics"]
 REGISTRY = ["latest_version_per_model", "current_champion", "resolve_serving_version", "best_trial",
             "trial_summary_by_run", "search_grid_coverage", "version_parameters"]
