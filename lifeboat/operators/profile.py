@@ -146,3 +146,27 @@ def value_shares(df: DataFrame, col: str, name: str) -> DataFrame:
 def row_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Row counts, overall or per group."""
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def drift_by_group(df: DataFrame, group: Column, group_name: str, cols: Sequence[str]) -> DataFrame:
+    """Per group and column: rows, null share and mean, with the mean over all rows and the difference.
+
+    One aggregation per group level plus one overall aggregation; both end in
+    ``inline``, so only one row per (group, column) leaves the aggregation.
+    """
+    cols = list(cols)
+    tagged = df.select(group.alias(group_name), *[_num(c).alias(f"c{i}") for i, c in enumerate(cols)])
+    stats = []
+    for i in range(len(cols)):
+        stats += [F.count(F.col(f"c{i}")).alias(f"k{i}"), F.avg(F.col(f"c{i}")).alias(f"a{i}")]
+    entries = F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col("_n").alias("n_rows"),
+                 (1.0 - F.col(f"k{i}") / F.col("_n")).alias("null_share"), F.col(f"a{i}").alias("mean"))
+        for i, c in enumerate(cols)])
+    per_group = tagged.groupBy(group_name).agg(F.count(F.lit(1)).alias("_n"), *stats).select(
+        group_name, F.inline(entries))
+    overall = tagged.agg(F.count(F.lit(1)).alias("_n"), *stats).select(F.inline(entries)).select(
+        "column", F.col("mean").alias("overall_mean"))
+    return per_group.join(overall, "column").select(
+        group_name, "column", "n_rows", "null_share", "mean", "overall_mean",
+        (F.col("mean") - F.col("overall_mean")).alias("drift"))

@@ -128,3 +128,15 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def feature_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC landing day and model feature: rows, null share and mean against all landed rows.
+
+    Features follow the recipe row by row over every landed record (no
+    merging), so a day whose inputs shift stands out before retraining.
+    """
+    raw = manifest(spark, data_dir)
+    feats = R.build_features(raw, keep=["loaded_at"])
+    day = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int"))
+    return profile.drift_by_group(feats, day, "day", R.FEATURE_COLUMNS)
