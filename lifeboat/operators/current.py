@@ -39,6 +39,15 @@ def merge_summaries(*summaries: DataFrame) -> DataFrame:
     return union.groupBy(ID).agg(F.max("hi").alias("hi"), F.min("lo").alias("lo"))
 
 
+def upsert_batch(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The summary after merging one landed batch into a stored summary (None: nothing stored yet).
+
+    Merging the same batch again, or batches in another order, gives the same summary.
+    """
+    incoming = summarize(batch)
+    return incoming if stored is None else merge_summaries(stored, incoming)
+
+
 def _single() -> Column:
     lo_as_hi = F.struct((-F.col("lo.t")).alias("t"), *[F.col(f"lo.{c}").alias(c) for c in _PAYLOAD])
     return F.col("hi").eqNullSafe(lo_as_hi)
