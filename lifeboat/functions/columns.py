@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -101,3 +101,19 @@ def match_category(c: str | Column, rules: Sequence[tuple[str, str]], default: s
 def presence_flag(c: str | Column) -> Column:
     """1 when the value is not null; empty and blank strings count as present."""
     return flag(_col(c).isNotNull())
+
+
+def project(df: DataFrame, spec: Mapping[str, tuple[str | Column, str | None]]) -> DataFrame:
+    """Select, cast and rename in one projection: ``{output: (input column, type or None)}``."""
+    out = []
+    for name, (src, dtype) in spec.items():
+        c = _col(src)
+        out.append((c.cast(dtype) if dtype else c).alias(name))
+    return df.select(*out)
+
+
+def normalize_missing(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
+    """Turn NaN into null in the given floating columns (default: every float/double column)."""
+    if cols is None:
+        cols = [f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")]
+    return df.withColumns({c: nan_to_null(c) for c in cols})
