@@ -122,7 +122,8 @@ def land_raw_manifest(spark: SparkSession, data_dir: str, schema: str = "passeng
                       table: str = "raw_manifest") -> DataFrame:
     """Land the manifest as the raw table ``schema.table``, replacing it whole."""
     location = job_folder(spark, "warehouse", schema, table)
-    return land_table(manifest(spark, data_dir), schema, table, location)
+    return land_table(manifest(spark, data_dir), schema, table, location,
+                      schema_location=job_folder(spark, "warehouse", schema))
 
 
 def merge_manifest_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

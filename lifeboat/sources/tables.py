@@ -40,15 +40,18 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     return df.sparkSession.read.format(fmt).load(path)
 
 
-def land_table(df: DataFrame, schema: str, table: str, location: str, fmt: str = "parquet") -> DataFrame:
+def land_table(df: DataFrame, schema: str, table: str, location: str, fmt: str = "parquet",
+               schema_location: str | None = None) -> DataFrame:
     """Create ``schema`` when absent, then replace catalog table ``schema.table`` whole.
 
     The table keeps its data at ``location``, so a later session can overwrite a
-    table whose folder an earlier session left behind. Returns the table as
-    read back from the catalog.
+    table whose folder an earlier session left behind; a new schema is placed
+    at ``schema_location`` when given. Returns the table as read back from the
+    catalog.
     """
     spark = df.sparkSession
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+    where = f" LOCATION '{schema_location}'" if schema_location else ""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`{where}")
     name = f"`{schema}`.`{table}`"
     df.write.format(fmt).mode("overwrite").option("path", location).saveAsTable(name)
     spark.catalog.refreshTable(f"{schema}.{table}")

@@ -24,3 +24,11 @@ def test_against_sql(spark, sf001, name):
                                   "impute_median", "manifest_quality_report"])
 def test_odd_rows_against_sql(spark, odd_dir, name):
     assert_same(getattr(M, name)(spark, odd_dir), load_sql(name), odd_dir)
+
+
+def test_landing_twice_leaves_one_copy(spark, sf0001):
+    first = M.land_raw_manifest(spark, sf0001, schema="landing_check", table="raw")
+    n = first.count()
+    again = M.land_raw_manifest(spark, sf0001, schema="landing_check", table="raw")
+    assert again.count() == n
+    assert spark.catalog.databaseExists("landing_check")
