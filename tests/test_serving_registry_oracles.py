@@ -1,7 +1,6 @@
 """Serving-capture metrics, registry and tuning-log jobs against reference SQL."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from lifeboat.plans import registry as RG
 from lifeboat.plans import serving as SV
