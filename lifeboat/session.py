@@ -1,8 +1,9 @@
 """Where jobs keep the tables and models they write.
 
-On a cluster the shared folder comes from ``spark.checkpoint.dir``. Only when
-the session has none (a local run or a test) is a fresh folder made and set,
-so every job of that session writes to the same place.
+The session names the shared folder in ``spark.checkpoint.dir``. A local session
+may leave it unset: its jobs then share one temporary folder for as long as the
+session lives. Any other session without it fails, since executors on other
+machines could not read what a job writes to a local folder.
 """
 
 from __future__ import annotations
@@ -11,25 +12,26 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+class NoSharedFolder(RuntimeError):
+    """A cluster session does not say where its executors can share files."""
+
+
 def shared_root(spark: SparkSession) -> str:
-    """Return the session's shared folder, setting a local one only when unset."""
+    """The session's shared folder."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="lifeboat-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    try:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
-    except Exception:
-        # Spark Connect sessions have no SparkContext; DataFrame.checkpoint
-        # then uses the configured folder by itself.
-        pass
-    return root
+    if root:
+        return root
+    context = spark.sparkContext
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+        raise NoSharedFolder(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors can reach")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lifeboat-"))
+    return context.getCheckpointDir()
 
 
 def job_folder(spark: SparkSession, *parts: str) -> str:
@@ -40,3 +42,10 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the shared root for one run of a job."""
     return os.path.join(shared_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back: later steps neither recompute it nor lose it."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
