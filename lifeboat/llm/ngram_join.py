@@ -265,6 +265,16 @@ def _join_groups(ordered: DataFrame, groups: DataFrame, percent: int) -> DataFra
         _join_group(percent), "doc_id long, root long, n_links long")
 
 
+def without_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group: the one with the smallest doc_id. Of rows with equal doc_id and text one stays.
+
+    All columns stay as they are.
+    """
+    dropped = ngram_groups(docs, n, percent).where("doc_id <> component_id").select("doc_id").distinct()
+    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.struct("*").alias("document"))
+    return whole.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text_hash"]).select("document.*")
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-copy groups of all documents: distinct 4-word shingles, a Jaccard similarity of at least 0.85."""
     return ngram_groups(spark.read.parquet(os.path.join(data_dir, "documents.parquet")), n=4, percent=85)
