@@ -31,6 +31,8 @@ from lifeboat.session import stored
 BLOCK = 2_000
 #: Most cells of the table of shingles by sets that a walk holds at a time.
 CELLS = 32_000_000
+#: Bits of the bitmap that tells tasks which documents to look at again: 4 MB.
+MARKS = 1 << 25
 
 
 def _set_id(shingles: np.ndarray) -> bytes:
@@ -90,7 +92,7 @@ def _low_hashes(n: int, percent: int):
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of one partition of keys: per owner, how many of its keys another set has too."""
+    """Of one partition of keys: the owner of each key that another set has too, with 1; counts pass through."""
     parts = [[np.asarray(c) for c in batch.columns] for batch in batches]
     if not parts:
         return
@@ -105,22 +107,34 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
         times = np.diff(first, append=len(key))
         again = np.repeat((times > 1) | np.logical_or.reduceat(mark, first), times) & ~mark
-        sets, found = np.unique(owner[again], return_counts=True)
-        owners.append(sets)
-        counts.append(found)
+        owners.append(owner[again])
+        counts.append(np.ones(len(owners[-1]), np.int64))
     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(owners)), pa.array(np.concatenate(counts))], names=["owner", "n"])
 
 
-def _shingles(n: int):
-    """Shingle sets of (doc_id, text, set_id), for texts that have that set."""
+def _marks(likely: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which the bit of each doc_id of ``likely`` is set."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    words = likely.select(F.floor(place / 64).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc_id), {MARKS}) % 64 as int))").alias("bit")).groupBy(
+        "word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    out = np.zeros(MARKS // 64, np.int64)
+    out[np.asarray(words["word"])] = np.asarray(words["bits"])
+    return np.unpackbits(out.view(np.uint8), bitorder="little").view(bool)
+
+
+def _shingles(n: int, marks: np.ndarray):
+    """(doc_id, set_id, shingles) of the (doc_id, text, place in the bitmap) whose bit is set."""
+    marks = np.packbits(marks)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = np.unpackbits(marks).view(bool)
         for batch in batches:
+            batch = batch.filter(pa.array(marked[np.asarray(batch.column(2))]))
             for a, b in text_slices(batch.column(1)):
                 sets = list(shingle_sets(find_words(batch.column(1)[a:b]), n))
-                own = [i for i, s in enumerate(sets) if _set_id(s) == batch.column(2)[a + i].as_py()]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0)[a:b].take(pa.array(own, pa.int64())),
-                    pa.array([sets[i].view(np.int64) for i in own], pa.list_(pa.int64()))], names=["doc_id", "shingles"])
+                    batch.column(0)[a:b], pa.array([_set_id(s) if len(s) else None for s in sets], pa.binary()),
+                    pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["doc_id", "set_id", "shingles"])
     return run
 
 
@@ -216,7 +230,7 @@ def ngram_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     likely = stored(sets.join(repeated, "owner").where(F.col("n") >= needed).where("first_id is not null")
                     .select(F.col("first_id").alias("doc_id"), "set_id", "n_shingles", "copies"), "likely-sets")
 
-    ordered = _common_first(texts.join(likely.select("doc_id", "set_id"), "doc_id"), likely, n, percent)
+    ordered = _common_first(texts, likely, n, percent)
     groups = connected_components(_candidates(ordered, percent))
     found = stored(_join_groups(ordered, groups, percent), "joined-sets")
     component = connected_components(found.select("doc_id", "root"))
@@ -234,7 +248,10 @@ def ngram_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
 def _common_first(texts: DataFrame, likely: DataFrame, n: int, percent: int) -> DataFrame:
     """Per likely set: doc_id, n_shingles, copies and the shingles that other likely sets have too, as (sets, shingle), most common first."""
-    shingles = stored(texts.mapInArrow(_shingles(n), "doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
+    # The bitmap spares most texts the exchange; the join then settles which sets are meant.
+    marked = texts.where("doc_id is not null").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)).alias("place")).mapInArrow(
+        _shingles(n, _marks(likely)), "doc_id long, set_id binary, shingles array<long>")
+    shingles = stored(marked.join(likely.select("doc_id", "set_id"), ["doc_id", "set_id"]).dropDuplicates(["doc_id"])
                       .select("doc_id", F.explode("shingles").alias("s")), "likely-shingles")
     common = shingles.groupBy("s").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     lists = shingles.join(common, "s").groupBy("doc_id").agg(

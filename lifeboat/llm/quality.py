@@ -79,14 +79,17 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 50) -> tuple[tuple[float, float], float]:
-    """Slopes and offset of the most likely logistic curve, by Newton's method with a small penalty on the slopes."""
+    """Slopes and offset of the most likely logistic curve, by Newton's method with a small penalty and halved steps."""
     scale = np.maximum(x.std(0), 1e-9)
-    z, w, penalty = np.c_[x / scale, np.ones(len(x))], np.zeros(3), np.array([1e-3, 1e-3, 1e-9])
+    z, w, penalty = np.c_[x / scale, np.ones(len(x))], np.zeros(3), np.array([1e-3, 1e-3, 1e-6])
+    loss = lambda w: weight @ np.logaddexp(0, (1 - 2 * y) * (z @ w)) + penalty @ w**2 / 2
     for _ in range(steps):
         p = 1.0 / (1.0 + np.exp(-np.clip(z @ w, -30, 30)))
         slope = z.T @ (weight * (y - p)) - penalty * w
         step = np.linalg.solve((z * (weight * p * (1 - p))[:, None]).T @ z + np.diag(penalty), slope)
-        w += np.clip(step, -2, 2)
+        while loss(w + step) > loss(w) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        w = w + step
         if np.abs(step).max() < 1e-9:
             break
     return tuple((w[:2] / scale).tolist()), float(w[2])
