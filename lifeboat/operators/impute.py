@@ -1,23 +1,21 @@
 """Filling missing numbers: fixed values, exact medians and approximate medians.
 
-The exact median is found by distributed selection: an approximate quantile
-sketch brackets the middle ranks, a count fixes how many values lie below the
-bracket, and the bracket shrinks until it holds few enough values to rank
-exactly. Only scalars reach the driver, and the final exact ranking runs over
-a bounded number of distinct values, so a column of any size works.
+The exact median is found by counting: a quantile sketch proposes values around the wanted rank, one pass counts
+the rows below and equal to each, and the search goes on between the two that enclose the rank. It ends as soon
+as the counts prove a value, so one value that fills half the rows ends it at once. Only a few numbers reach the
+driver, whatever the size of the column.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lifeboat.functions import columns as C
 
 SKETCH_ACCURACY = 10_000
-EXACT_LIMIT = 200_000
 
 
 def present_values(df: DataFrame, col: str) -> DataFrame:
@@ -25,64 +23,36 @@ def present_values(df: DataFrame, col: str) -> DataFrame:
     return df.select(C.nan_to_null(col).alias("v")).where(F.col("v").isNotNull())
 
 
-def _exact_ranks(band: DataFrame, ranks: Sequence[int]) -> list[float]:
-    """Values at 1-based ascending ``ranks`` of a band of bounded size."""
-    counts = band.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.select("v", F.sum("c").over(w).alias("upto"), "c")
-    conds = [(F.col("upto") - F.col("c") < F.lit(r)) & (F.col("upto") >= F.lit(r)) for r in ranks]
-    rows = ranked.select("v", *[cond.alias(f"hit{i}") for i, cond in enumerate(conds)]).where(
-        F.greatest(*[F.col(f"hit{i}") for i in range(len(ranks))]) if len(ranks) > 1 else F.col("hit0")
-    ).collect()
-    out = []
-    for i in range(len(ranks)):
-        out.append(next(r["v"] for r in rows if r[f"hit{i}"]))
-    return out
-
-
-def exact_rank_values(values: DataFrame, ranks: Sequence[int], n: int | None = None,
-                      accuracy: int = SKETCH_ACCURACY, exact_limit: int = EXACT_LIMIT) -> list[float]:
-    """Values at 1-based ascending ``ranks`` of column ``v`` (no nulls), exactly."""
-    if n is None:
-        n = values.count()
-    lo = hi = None
-    below, m = 0, n
-    band = values
-    widen = 2.0
-    for _ in range(64):
-        if m <= exact_limit:
-            return _exact_ranks(band, [r - below for r in ranks])
-        r1, r2 = min(ranks) - below, max(ranks) - below
-        eps = widen * m / accuracy
-        q_lo = max(0.0, (r1 - 1 - eps) / m)
-        q_hi = min(1.0, (r2 + eps) / m)
-        new_lo, new_hi = band.agg(F.percentile_approx("v", [q_lo, q_hi], accuracy)).first()[0]
-        stats = band.agg(
-            F.count(F.when(F.col("v") < F.lit(new_lo), 1)).alias("lt"),
-            F.count(F.when((F.col("v") >= F.lit(new_lo)) & (F.col("v") <= F.lit(new_hi)), 1)).alias("mid"),
-        ).first()
-        new_below = below + stats["lt"]
-        if new_below < min(ranks) and new_below + stats["mid"] >= max(ranks) and stats["mid"] < m:
-            below, m, lo, hi = new_below, stats["mid"], new_lo, new_hi
-            band = values.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-            widen = 2.0
-        elif stats["mid"] >= m and q_lo == 0.0 and q_hi == 1.0:
-            # The sketch cannot shrink the band (a few heavy values): rank it by value counts.
-            return _exact_ranks(band, [r - below for r in ranks])
-        else:
-            widen *= 4.0
-    return _exact_ranks(band, [r - below for r in ranks])
-
-
-def exact_median(df: DataFrame, col: str) -> float | None:
+def value_at_rank(values: DataFrame, rank: int, n: int, accuracy: int = SKETCH_ACCURACY) -> tuple[float, int]:
+    """The value at 1-based ascending ``rank`` of column ``v`` (``n`` rows, no nulls), and the rank of its last copy."""
+    band, below, inside = values, 0, n
+    while True:
+        at = (rank - below) / inside
+        asked = [min(1.0, max(0.0, at + k / accuracy)) for k in (-2, -1, 0, 1, 2)]
+        tried = sorted(set(band.agg(F.percentile_approx("v", asked, accuracy)).first()[0]))
+        counts = band.agg(*[F.count_if(F.col("v") < v) for v in tried], *[F.count_if(F.col("v") <= v) for v in tried]).first()
+        low, high = (None, 0), (None, inside)
+        for v, less, upto in zip(tried, counts[: len(tried)], counts[len(tried) :]):
+            if below + less < rank <= below + upto:
+                return v, below + upto
+            if below + upto < rank:
+                low = (v, upto)
+            elif high[0] is None:
+                high = (v, less)
+        for bound, inside_band in ((low[0], F.col("v") > F.lit(low[0])), (high[0], F.col("v") < F.lit(high[0]))):
+            band = band if bound is None else band.where(inside_band)
+        below, inside = below + low[1], high[1] - low[1]
+
+
+def exact_median(df: DataFrame, col: str, accuracy: int = SKETCH_ACCURACY) -> float | None:
     """Exact median of the column's present values (mean of the two middle ones)."""
     values = present_values(df, col)
     n = values.count()
     if n == 0:
         return None
-    k1, k2 = (n + 1) // 2, n // 2 + 1
-    a, b = exact_rank_values(values, [k1, k2], n)
-    return (a + b) / 2.0
+    low, last = value_at_rank(values, (n + 1) // 2, n, accuracy)
+    high = low if last >= n // 2 + 1 else values.where(F.col("v") > low).agg(F.min("v")).first()[0]
+    return (low + high) / 2.0
 
 
 def approx_median(df: DataFrame, col: str, accuracy: int = SKETCH_ACCURACY) -> tuple[int, float | None]:

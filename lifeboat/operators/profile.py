@@ -37,51 +37,51 @@ def describe_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     return df.agg(*aggs).select(F.inline(row))
 
 
+_MOMENTS = ["n", "mx", "my", "cxx", "cyy", "cxy"]
+
+
+def _moments(x: np.ndarray, y: np.ndarray) -> list[float]:
+    """Rows, means and centred sums of two columns without missing values, then the smallest and largest of each."""
+    if not len(x):
+        return [0.0] * 6 + [np.inf, -np.inf, np.inf, -np.inf]
+    mx, my = x.mean(), y.mean()
+    dx, dy = x - mx, y - my
+    return [len(x), mx, my, dx @ dx, dy @ dy, dx @ dy, x.min(), x.max(), y.min(), y.max()]
+
+
 def _pair_moments(df: DataFrame, cols: Sequence[str], pairs: Sequence[tuple[int, int]]) -> DataFrame:
     """Pairwise-complete Pearson correlation of column index pairs: ``i, j, corr``.
 
-    Each partition computes, with a few NumPy matrix products over its rows,
-    the masked moments of every column pair: complete-row counts, sums, sums
-    of squares and cross products over the rows where both columns are
-    present. Spark adds the partitions' k x k partials (a shuffle of
-    partitions x k^2 small rows). Values are shifted by their column minimum
-    first, so a constant column has exactly zero spread and its correlations
-    are null. Null (and NaN, which the project treats as missing) is absent.
+    Each pair is centred on its own means over the rows that have both values, so rows that lack one cannot blur
+    it. Partitions keep one set of moments for each pair and Spark merges them about the common mean. A column is
+    constant when its smallest and largest value there are equal. Null (and NaN, which counts as missing) is absent.
     """
-    k = len(cols)
-    mins = df.agg(*[F.min(_num(c)).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-    shift = np.array([float(mins[i]) if mins[i] is not None else 0.0 for i in range(k)])
-    ii, jj = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
-
     def partials(batches):
-        n = np.zeros((k, k))
-        sx = np.zeros((k, k))
-        sxx = np.zeros((k, k))
-        sxy = np.zeros((k, k))
+        total = np.array([_moments(np.zeros(0), np.zeros(0)) for _ in pairs])
         for pdf in batches:
             x = pdf.to_numpy(dtype=float, na_value=np.nan)
             present = ~np.isnan(x)
-            m = present.astype(float)
-            zv = np.where(present, x - shift, 0.0)
-            n += m.T @ m
-            sx += zv.T @ m
-            sxx += (zv * zv).T @ m
-            sxy += zv.T @ zv
-        yield pd.DataFrame({"i": ii.ravel(), "j": jj.ravel(), "n": n.ravel(), "sx": sx.ravel(), "sy": sx.T.ravel(),
-                            "sxx": sxx.ravel(), "syy": sxx.T.ravel(), "sxy": sxy.ravel()})
+            new = np.array([_moments(x[m, i], x[m, j]) for i, j in pairs for m in [present[:, i] & present[:, j]]])
+            n, k = total[:, 0] + new[:, 0], total[:, 0]
+            share = np.divide(new[:, 0], n, out=np.zeros(len(n)), where=n > 0)
+            dx, dy = new[:, 1] - total[:, 1], new[:, 2] - total[:, 2]
+            spread = np.stack([dx * dx, dy * dy, dx * dy], 1) * (k * share)[:, None]
+            total = np.column_stack([n, total[:, 1] + dx * share, total[:, 2] + dy * share, total[:, 3:6] + new[:, 3:6] + spread,
+                                     np.minimum(total[:, 6], new[:, 6]), np.maximum(total[:, 7], new[:, 7]),
+                                     np.minimum(total[:, 8], new[:, 8]), np.maximum(total[:, 9], new[:, 9])])
+        out = pd.DataFrame(total, columns=[*_MOMENTS, "x0", "x1", "y0", "y1"])
+        yield out.assign(i=[i for i, _ in pairs], j=[j for _, j in pairs])[out["n"] > 0]
 
     values = df.select(*[_num(c).alias(f"c{i}") for i, c in enumerate(cols)])
-    schema = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
-    sums = values.mapInPandas(partials, schema).groupBy("i", "j").agg(
-        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
-    n = F.col("n")
-    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    defined = (n >= 2) & (vx > 0) & (vy > 0)
-    value = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
-        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cxy / F.sqrt(vx * vy))))
-    computed = sums.select("i", "j", F.when(defined, value).alias("corr"))
+    parts = values.mapInPandas(partials, ", ".join(f"{c} double" for c in [*_MOMENTS, "x0", "x1", "y0", "y1"]) + ", i int, j int")
+    sums = parts.groupBy("i", "j").agg(
+        F.sum("n").alias("n"), F.collect_list(F.struct(*_MOMENTS)).alias("p"), F.min("x0").alias("x0"), F.max("x1").alias("x1"),
+        F.min("y0").alias("y0"), F.max("y1").alias("y1"),
+        (F.sum(F.col("n") * F.col("mx")) / F.sum("n")).alias("mx"), (F.sum(F.col("n") * F.col("my")) / F.sum("n")).alias("my"))
+    merged = lambda c, a, b: F.expr(f"aggregate(p, 0D, (s, q) -> s + q.{c} + q.n * (q.{a} - {a}) * (q.{b} - {b}))")
+    value = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(
+        F.lit(-1.0), merged("cxy", "mx", "my") / F.sqrt(merged("cxx", "mx", "mx")) / F.sqrt(merged("cyy", "my", "my")))))
+    computed = sums.select("i", "j", F.when((F.col("n") >= 2) & (F.col("x0") < F.col("x1")) & (F.col("y0") < F.col("y1")), value).alias("corr"))
     wanted = df.sparkSession.createDataFrame([(i, j) for i, j in pairs], "i int, j int")
     return wanted.join(computed, ["i", "j"], "left")
 

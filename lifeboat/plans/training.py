@@ -200,15 +200,8 @@ def score_with_version(spark: SparkSession, table: DataFrame, version: int | Non
     return scored, bad
 
 
-def ensure_published(spark: SparkSession, data_dir: str) -> None:
-    ms = store(spark)
-    if ms.latest_version(MODEL_NAME) is None:
-        train_and_publish(spark, data_dir)
-
-
 def score_published_table(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
     """Score current records with a published version (requested, else Champion, else latest)."""
-    ensure_published(spark, data_dir)
     scored, bad = score_with_version(spark, FT.features(spark, data_dir), version)
     folder = job_folder(spark, "tables")
     write_table(bad, os.path.join(folder, "scoring_quarantine"))
@@ -217,9 +210,10 @@ def score_published_table(spark: SparkSession, data_dir: str, version: int | Non
 
 def predict_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every usable feature row with the latest published model; overwrites the predictions table."""
-    ensure_published(spark, data_dir)
     ms = store(spark)
     version = ms.latest_version(MODEL_NAME)
+    if version is None:
+        raise NoPublishedVersion(f"model {MODEL_NAME!r} has no published version")
     model = ms.load(MODEL_NAME, version)
     scored = FO.predict(model, usable(FT.features(spark, data_dir)), [R.ID, R.LABEL])
     return write_table(scored.select(*PREDICTION_COLUMNS), os.path.join(ms.root, "predictions", MODEL_NAME))

@@ -30,6 +30,9 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 _LINE = rf'^(?:,(?:{_FIELD}))*+$'
 _TOKEN = rf',({_FIELD})'
 
+# A number is digits with an optional sign, fraction and exponent; casts alone would also take type suffixes.
+_NUMBER = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
+
 LINE_COLUMNS = ["file_name", "line_no", "line"]
 
 
@@ -48,9 +51,11 @@ def lines_of_files(files: DataFrame, folder: str) -> DataFrame:
 
     A final line feed ends the last line rather than starting an empty one.
     """
+    # File paths come percent-encoded; a plus sign in a name stands for itself.
+    path = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
     prefix = r"^[A-Za-z][A-Za-z0-9+.-]*:(?://)?" + re.escape(folder.rstrip("/")) + "/"
     pieces = files.select(
-        F.regexp_replace("path", prefix, "").alias("file_name"),
+        F.regexp_replace(path, prefix, "").alias("file_name"),
         F.split(F.col("value"), "\n").alias("_pieces"),
         F.col("value").endswith("\n").alias("_ends"),
     )
@@ -80,7 +85,7 @@ def classify(lines: DataFrame, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
         raw = F.get(F.col("_fields"), i)
         unquoted = F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"')
         value = F.when(raw.startswith('"'), unquoted).when(raw.isin(*NULL_TOKENS), F.lit(None)).otherwise(raw)
-        typed = value if isinstance(f.dataType, T.StringType) else value.try_cast(f.dataType)
+        typed = value if isinstance(f.dataType, T.StringType) else F.when(value.rlike(_NUMBER), value.try_cast(f.dataType))
         values.append(typed.alias(f.name))
         oks.append(value.isNull() | typed.isNotNull())
     all_ok = F.col("_shape_ok") & (F.size("_fields") == len(schema.fields))

@@ -9,11 +9,7 @@ from __future__ import annotations
 
 import os
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -69,22 +65,3 @@ def exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf).exists(p)
-
-
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             null_tokens: Sequence[str] = ("", "NA", "nan", "N/A")) -> DataFrame:
-    """Read well-formed CSV files with a header, quoted fields and doubled quotes.
-
-    Every field is read as text first; the ``null_tokens`` become null, then
-    each column is converted to its type in ``schema`` (a value that does not
-    convert becomes null). Without a schema, types are inferred by Spark.
-    """
-    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"').option("multiLine", False)
-    if schema is None:
-        return reader.option("inferSchema", True).csv(path)
-    text = reader.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])).csv(path)
-    cols = []
-    for f in schema.fields:
-        raw = F.when(F.col(f.name).isin(*null_tokens), F.lit(None)).otherwise(F.col(f.name))
-        cols.append((raw if isinstance(f.dataType, T.StringType) else raw.try_cast(f.dataType)).alias(f.name))
-    return text.select(*cols)

@@ -65,3 +65,13 @@ def test_read_lines_from_files(spark, tmp_path):
     got = sorted(tuple(r) for r in CSV.read_lines(spark, str(folder)).collect())
     assert got == [("b.csv", 1, "one\r"), ("b.csv", 2, "two"), ("day=1/a.csv", 1, "h"),
                    ("day=1/a.csv", 2, "x,y"), ("day=1/a.csv", 3, "")]
+
+
+def test_type_suffixes_are_no_numbers_and_names_stay(spark, tmp_path):
+    # Made-up lines: a fare with a type suffix must not count as a number.
+    folder = tmp_path / "in box"
+    folder.mkdir()
+    (folder / "a b+c.csv").write_text('1,0,3,"A, Mr. B",male,22,1,0,T,7.5d,,S\n2,0,3,"A, Mr. B",male,.5,1,0,T,7.5e1,,S\n', encoding="utf-8")
+    good, bad = CSV.parse(CSV.read_lines(spark, str(folder)))
+    assert [(r.file_name, r.line_no) for r in bad.collect()] == [("a b+c.csv", 1)]
+    assert [(r.Age, r.Fare) for r in good.collect()] == [(0.5, 75.0)]

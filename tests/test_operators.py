@@ -3,13 +3,11 @@
 import datetime as dt
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import types as T
 
 from lifeboat.functions import columns as C
 from lifeboat.functions import recipe as R
 from lifeboat.operators import forest as FO
 from lifeboat.operators import registry as REG
-from lifeboat.sources.tables import read_csv
 
 
 def test_edge_values(spark):
@@ -52,17 +50,6 @@ def test_assemble_features_order(spark):
     assert v == [3.0, 2.0]
 
 
-def test_read_csv_tokens_and_quotes(spark, tmp_path):
-    # A made-up CSV file for the test.
-    (tmp_path / "a.csv").write_text('id,name,age\n1,"Doe, Miss. A ""B"" C",NA\n2,Roe,nan\n3,Poe,x\n', encoding="utf-8")
-    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
-                           T.StructField("age", T.DoubleType())])
-    df = read_csv(spark, str(tmp_path / "a.csv"), schema)
-    rows = sorted(df.collect())
-    assert rows[0].name == 'Doe, Miss. A "B" C' and rows[0].age is None
-    assert rows[1].age is None and rows[2].age is None
-
-
 def _registry(spark, versions, aliases):
     v = spark.createDataFrame([("m", x, dt.datetime(2026, 1, x), "r", f"p{x}", "READY", None) for x in versions],
                               "model_name string, version bigint, created_at timestamp, run_id string, "

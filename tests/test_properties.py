@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from lifeboat.operators import impute
+from lifeboat.operators import impute, profile
 from lifeboat.operators import metrics as MX
 from lifeboat.operators.split import stratified_split
 
@@ -91,13 +91,27 @@ def test_exact_median_by_selection(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     present = sorted(v for v in values if v is not None and not math.isnan(v))
     want = float(np.median(present)) if present else None
-    vals = impute.present_values(df, "x")
-    n = len(present)
-    if n == 0:
-        assert impute.exact_median(df, "x") is None
-        return
-    k1, k2 = (n + 1) // 2, n // 2 + 1
-    # A tiny exact limit forces the sketch-bracketing loop.
-    a, b = impute.exact_rank_values(vals, [k1, k2], n, accuracy=8, exact_limit=4)
-    assert math.isclose((a + b) / 2, want, abs_tol=1e-12)
-    assert math.isclose(impute.exact_median(df, "x"), want, abs_tol=1e-12)
+    # A coarse sketch forces several rounds of the search.
+    for accuracy in (4, 10_000):
+        got = impute.exact_median(df, "x", accuracy)
+        assert got is None if want is None else math.isclose(got, want, abs_tol=1e-12)
+
+
+def test_median_of_a_heavy_value_takes_few_jobs(spark):
+    df = spark.range(30_000).selectExpr("if(id % 3 = 0, 7.0D, id / 1000D) AS x")
+    heavy = spark.range(30_000).selectExpr("if(id % 3 > 0, 7.0D, double(id)) AS x")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("heavy median", "")
+    try:
+        assert impute.exact_median(heavy, "x") == 7.0
+        assert len(tracker.getJobIdsForGroup("heavy median")) <= 8
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert math.isclose(impute.exact_median(df, "x"), float(np.median([7.0 if i % 3 == 0 else i / 1000 for i in range(30_000)])))
+
+
+def test_correlation_of_constants_and_with_far_rows(spark):
+    rows = [(float(i), 2.0 * i, 14.45) for i in range(50)] + [(-1e9, None, 3.0)]
+    df = spark.createDataFrame(rows, "x double, y double, c double").repartition(4)
+    got = {(r.x, r.y): r["corr"] for r in profile.correlation_matrix(df, ["x", "y", "c"]).collect()}
+    assert math.isclose(got["x", "y"], 1.0, rel_tol=1e-12) and got["y", "c"] is None and got["y", "x"] == got["x", "y"]
