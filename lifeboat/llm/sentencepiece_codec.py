@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -171,9 +172,15 @@ class Codec(dict):
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
+@lru_cache(maxsize=1)
+def shared_codec(model: bytes) -> Codec:
+    """One codec for all tasks of a Python worker: later ones find the segments of earlier ones."""
+    return Codec(model)
+
+
 def _encode(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(model)
+        codec = shared_codec(model)
         for batch in batches:
             texts = batch.column("text")
             for a in range(0, len(texts), 500):
@@ -188,7 +195,7 @@ def _encode(model: bytes):
 
 def _decode(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(model)
+        codec = shared_codec(model)
         for batch in batches:
             texts = [None if i is None else codec.decode(np.array(i, np.int32)) for i in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
