@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lifeboat.llm.language_id import held_out
+from lifeboat.session import stored
 
 #: Texts of each label that may be used for fitting.
 FIT_TEXTS = 3_000
@@ -54,15 +55,28 @@ def evidence(text: bytes, good: zstandard.ZstdCompressor, bad: zstandard.ZstdCom
     return (b - a) / (a + b), float(np.log(sizes[:, :2].min(1) / sizes[:, 2]).mean())
 
 
-def fit_quality(labelled: DataFrame) -> QualityModel:
-    """Fit on (text, quality), quality 1 for good and 0 for bad; other rows don't count.
+def _sample(docs: DataFrame, marked: DataFrame, rows: int) -> list[bytes]:
+    """Texts of the FIT_TEXTS marked ids with the lowest hashes."""
+    # Twice the share of hashes that is needed: few rows are sorted, however many there are.
+    low = int(min(1.0, 2 * FIT_TEXTS / max(rows, 1)) * (1 << 30))
+    ids = marked.where(F.pmod("h", F.lit(1 << 30)) < low).select(
+        "doc_id", F.pmod("h", F.lit(1 << 30)).alias("h")).distinct().orderBy("h", "doc_id").limit(FIT_TEXTS)
+    chosen = docs.join(F.broadcast(ids), "doc_id").orderBy("h", "doc_id", F.xxhash64("text")).limit(FIT_TEXTS)
+    return [r.text.encode() for r in chosen.select("text").collect()]
 
-    Uses at most FIT_TEXTS texts of each label, those with the lowest hash: half of them for the dictionaries, half
-    for the curve. Without texts of both labels every score is the share of good ones (0.5 without any).
+
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality) marks 1 for good or 0 for bad.
+
+    Null and empty texts and other labels don't count. Uses at most FIT_TEXTS texts of each label, those whose ids have
+    the lowest hashes: half of them for the dictionaries, half for the curve. Without texts of both labels every score is
+    the share of good ones (0.5 without any). Only ids are joined; texts are read for the chosen ones alone.
     """
-    rows = labelled.where("text is not null and text <> '' and quality in (0, 1)").select(
-        "text", "quality", F.xxhash64("text").alias("h"))
-    texts = {q: [r.text.encode() for r in rows.where(F.col("quality") == q).orderBy("h", "text").limit(FIT_TEXTS).collect()] for q in (1, 0)}
+    docs = docs.where("text is not null and text <> ''").select("doc_id", "text")
+    marked = stored(docs.select("doc_id").join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id").select(
+        "doc_id", "quality", F.xxhash64("doc_id").alias("h")), "labelled-ids")
+    share = {r["quality"]: r["count"] for r in marked.groupBy("quality").count().collect()}
+    texts = {q: _sample(docs, marked.where(F.col("quality") == q), share.get(q, 0)) for q in (1, 0)}
     if not texts[1] or not texts[0]:
         return QualityModel(b"", b"", (0.0, 0.0), 50.0 if texts[1] else -50.0 if texts[0] else 0.0)
     dictionaries = [b"".join(texts[q][::2])[-DICTIONARY_BYTES:] if len(texts[q]) < 200 else
@@ -71,8 +85,6 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
     good, bad = model.compressors()
     x = np.array([evidence(t, good, bad) for q in (1, 0) for t in texts[q][1::2] or texts[q]])
     y = np.repeat([1.0, 0.0], [len(texts[q][1::2] or texts[q]) for q in (1, 0)])
-    total = rows.groupBy("quality").count().collect()
-    share = {r["quality"]: r["count"] for r in total}
     weight = np.where(y == 1, share[1] / y.sum(), share[0] / (1 - y).sum()) / (share[0] + share[1])
     model.slopes, model.offset = _logistic(x, y, weight)
     return model
@@ -117,6 +129,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, fitted on the labels of three folds in four."""
     docs, labels = (spark.read.parquet(os.path.join(data_dir, f"{t}.parquet")) for t in ("documents", "labels"))
     fold = held_out("doc_id", 4, 2)
-    model = fit_quality(docs.where(~fold).select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id"))
+    model = fit_quality(docs.where(~fold), labels)
     return score_quality(docs.select("doc_id", "text", fold.alias("held_out")), model).select(
         "doc_id", "held_out", F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.7).cast("int").alias("predicted"))

@@ -26,11 +26,14 @@ def test_languages_are_told_apart(spark, words):
 def test_quality_learns_the_labels(spark, words):
     # Made-up texts: plain words are good, shouting with marks is bad.
     text = lambda i, good: words(i, 80) if good else words(i, 80).upper().replace(" ", "!! ")
-    model = fit_quality(spark.createDataFrame([(text(i, i % 2), i % 2) for i in range(120)] + [(None, 1), ("", 0)], "text string, quality int"))
+    labelled = spark.createDataFrame([(i, text(i, i % 2), i % 2) for i in range(120)] + [(120, None, 1), (121, "", 0), (None, "x", 1), (122, "y", None)],
+                                     "doc_id long, text string, quality int")
+    model = fit_quality(labelled, labelled)
     got = score_quality(spark.createDataFrame([(text(i, i % 2),) for i in range(500, 540)] + [(None,), ("",)], "text string"), model).collect()
     assert sum((r.quality_score >= 0.5) == i % 2 for i, r in enumerate(got[:40])) >= 38
     assert got[40].quality_score == got[41].quality_score and 0 <= got[40].quality_score <= 1
-    one_label = fit_quality(spark.createDataFrame([("a", 1)], "text string, quality int"))
+    one = spark.createDataFrame([(1, "a", 1)], "doc_id long, text string, quality int")
+    one_label = fit_quality(one, one)
     assert score_quality(spark.createDataFrame([("b",)], "text string"), one_label).first().quality_score > 0.99
 
 
