@@ -90,7 +90,8 @@ class Attention:
             out[rows] += _log_share(y[rows] @ w["member"][g] + w["member_bias"][g], t[rows] % GROUP)
         return out.reshape(targets.shape)
 
-    def _gradient(self, inputs: np.ndarray, before: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
+    def gradient(self, inputs: np.ndarray, before: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
+        """Gradient of the mean log-loss of the counted targets."""
         w, f = self.w, self._forward(inputs, before)
         flat = lambda t: t.reshape(-1, t.shape[-1])
         y, t, weight = f["y"], targets.ravel(), (counted / counted.sum()).astype(np.float32).ravel()
@@ -118,21 +119,30 @@ class Attention:
         g["embed"][used] = np.add.reduceat(flat(dx)[order], first)
         return g
 
-    def fit(self, stream: np.ndarray, begin: np.ndarray, size: np.ndarray, steps: int = 500, batch: int = 384, rate: float = 0.02, seed: int = 3) -> None:
-        """Learn from texts in a stream of classes, with Adam and a falling rate."""
-        _, first, before, scored = windows(begin, size)
-        if not len(first):
-            return
-        rng = np.random.default_rng(seed)
-        mean, square = ({k: np.zeros_like(x) for k, x in self.w.items()} for _ in range(2))
-        for t in range(1, steps + 1):
-            pick = rng.integers(0, len(first), batch)
-            inputs, targets = gather(stream, first[pick])
-            g = self._gradient(inputs, before[pick], targets, np.arange(STRIDE) < scored[pick, None])
-            for k, x in self.w.items():
-                mean[k] += 0.1 * (g[k] - mean[k])
-                square[k] += 0.01 * (g[k] ** 2 - square[k])
-                x -= (rate * (1 - t / (steps + 1)) * (mean[k] / (1 - 0.9**t)) / (np.sqrt(square[k] / (1 - 0.99**t)) + 1e-8)).astype(np.float32)
+
+class Adam:
+    """Learns with falling steps along the gradient, each scaled by the weight's own past gradients.
+
+    ``state`` holds all weights, both averages of their gradients and the number of steps in one vector. The network's
+    weights are views of it, so setting its values sets them too.
+    """
+
+    def __init__(self, network: Attention):
+        self.network, size = network, sum(x.size for x in network.w.values())
+        self.state = np.zeros(3 * size + 1, np.float32)
+        self.weights, self.mean, self.square = self.state[:-1].reshape(3, size)
+        self.weights[:] = np.concatenate([x.ravel() for x in network.w.values()])
+        cuts = np.cumsum([x.size for x in network.w.values()])[:-1]
+        network.w = {k: part.reshape(x.shape) for (k, x), part in zip(network.w.items(), np.split(self.weights, cuts))}
+
+    def learn(self, inputs: np.ndarray, before: np.ndarray, targets: np.ndarray, counted: np.ndarray, rate: float) -> None:
+        found = self.network.gradient(inputs, before, targets, counted)
+        g = np.concatenate([found[k].ravel() for k in self.network.w])
+        self.state[-1] += 1
+        n = float(self.state[-1])
+        self.mean += np.float32(0.1) * (g - self.mean)
+        self.square += np.float32(0.01) * (g * g - self.square)
+        self.weights -= np.float32(rate / (1 - 0.9**n)) * self.mean / (np.sqrt(self.square / np.float32(1 - 0.99**n)) + np.float32(1e-8))
 
 
 def gather(stream: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

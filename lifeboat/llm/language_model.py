@@ -3,6 +3,10 @@
 The model is a causal self-attention network over the most frequent subwords (``attention.py``). For a rare subword
 the network gives the probability of any rare one, and counts over the whole training corpus its share of them.
 
+The network learns from every training text. The windows of all texts are dealt at random into rounds and written once.
+In a round several tasks learn from their share of its windows, each from the same weights, and the next round starts
+from the mean of what they learnt. The number of rounds follows the number of windows.
+
 Word counts stay distributed. The most frequent words, a fixed number, go to every task; the others are looked up
 by a join on the few that each document has.
 """
@@ -17,17 +21,22 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifeboat.llm.attention import STRIDE, Attention, gather, windows
+from lifeboat.llm.attention import CONTEXT, STRIDE, Adam, Attention, gather, windows
 from lifeboat.llm.language_id import held_out
 from lifeboat.llm.sentencepiece_codec import read_model
 from lifeboat.llm.words import Words, find_words, text_slices
-from lifeboat.session import stored
+from lifeboat.session import run_folder, stored
 
-#: Texts whose subwords the network learns from: those with the lowest hash.
-FIT_TEXTS = 2_000
+#: Windows that the network learns from in a round, in a task of a round and in a step of a task.
+ROUND_WINDOWS, TASK_WINDOWS, STEP_WINDOWS = 65_536, 8_192, 384
+#: Steps that a task takes at least, over all rounds: a small corpus is gone through several times.
+LEAST_STEPS = 500
+RATE = 0.02
+SEED = 3
 #: Most frequent words whose counts every task gets.
 FREQUENT_WORDS = 1 << 18
 SLICE_BYTES = 4 << 20
@@ -88,6 +97,70 @@ def _count_subwords(model: bytes):
     return run
 
 
+def _deal_windows(tokenizer: bytes, number: np.ndarray, end: int, rounds: int, tasks: int):
+    """(round, task, windows): each window has its numbers, how many inputs lie before the text and how many subwords it scores."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        processor = sentencepiece.SentencePieceProcessor(model_proto=tokenizer)
+        rng = np.random.default_rng([SEED, TaskContext.get().partitionId()])
+        for batch in batches:
+            for a, b in text_slices(batch.column(0), SLICE_BYTES):
+                stream, sizes = _subwords(find_words(batch.column(0)[a:b]), processor, end)
+                _, first, before, scored = windows(np.cumsum(sizes) - sizes, sizes)
+                inputs, targets = gather(number[np.concatenate([[end], stream])].astype(np.uint16), first)
+                dealt = rng.integers(0, rounds * tasks, len(first))
+                order = np.argsort(dealt, kind="stable")
+                rows = np.column_stack([inputs, targets[:, -1], before, scored]).astype(np.uint16)[order]
+                place, at = np.unique(dealt[order], return_index=True)
+                offsets = (np.append(at, len(rows)) * rows.shape[1] * rows.itemsize).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array((place // tasks).astype(np.int32)), pa.array((place % tasks).astype(np.int32)),
+                    pa.Array.from_buffers(pa.binary(), len(place), [None, pa.py_buffer(offsets), pa.py_buffer(rows)])], names=["round", "task", "windows"])
+    return run
+
+
+def _learn(state: np.ndarray, done: float, rounds: int):
+    """What a task has learnt from its windows, times their number; and that number."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        raw = b"".join(chain.from_iterable(b.column(0).to_pylist() for b in batches))
+        if not raw:
+            return
+        all_ = np.frombuffer(raw, np.uint16).reshape(-1, CONTEXT + 3).astype(np.int32)
+        all_ = np.random.default_rng(SEED).permutation(all_)
+        adam = Adam(Attention())
+        adam.state[:] = state
+        steps = max(-(-len(all_) // STEP_WINDOWS), -(-LEAST_STEPS // rounds))
+        for i in range(steps):
+            x = all_[np.arange(i * STEP_WINDOWS, i * STEP_WINDOWS + min(STEP_WINDOWS, len(all_))) % len(all_)]
+            adam.learn(x[:, :CONTEXT], x[:, -2], x[:, CONTEXT - STRIDE + 1 : CONTEXT + 1], np.arange(STRIDE) < x[:, -1:],
+                       RATE * (1 - (done + (i + 1) / (steps + 1)) / rounds))
+        yield pa.RecordBatch.from_arrays([pa.array([(adam.state * np.float32(len(all_))).tobytes()], pa.binary()), pa.array([len(all_)])], names=["state", "n"])
+    return run
+
+
+def _add_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total, n = np.float32(0), 0
+    for batch in batches:
+        for state, more in zip(batch.column(0), batch.column(1)):
+            total, n = total + np.frombuffer(state.as_py(), np.float32), n + more.as_py()
+    if n:
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary()), pa.array([n])], names=["state", "n"])
+
+
+def train_network(network: Attention, texts: DataFrame, n_subwords: float, tokenizer: bytes, number: np.ndarray, end: int) -> None:
+    """Let the network learn from every window of ``texts`` (text), which have about ``n_subwords``."""
+    spark, adam = texts.sparkSession, Adam(network)
+    rounds = max(1, round(n_subwords / STRIDE / ROUND_WINDOWS))
+    tasks = ROUND_WINDOWS // TASK_WINDOWS if rounds > 1 else 1
+    folder = run_folder(spark, "training-windows")
+    texts.mapInArrow(_deal_windows(tokenizer, number, end, rounds, tasks), "round int, task int, windows binary").repartition(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), "round", "task").select("round", "windows").write.partitionBy("round").parquet(folder)
+    for i in range(rounds):
+        part = spark.read.schema("windows binary").parquet(os.path.join(folder, f"round={i}"))
+        (sums,) = part.mapInArrow(_learn(adam.state, i, rounds), "state binary, n long").repartition(1).mapInArrow(
+            _add_states, "state binary, n long").collect()
+        adam.state[:] = np.frombuffer(sums.state, np.float32) / np.float32(sums.n)
+
+
 def fit_language_model(texts: DataFrame, counts: DataFrame, tokenizer: bytes) -> LanguageModel:
     """Fit on ``texts`` (text), of which ``counts`` holds the words (bytes, n)."""
     processor = sentencepiece.SentencePieceProcessor(model_proto=tokenizer)
@@ -95,15 +168,14 @@ def fit_language_model(texts: DataFrame, counts: DataFrame, tokenizer: bytes) ->
     n = np.full(size, 0.5)
     for row in counts.select("bytes", "n").mapInArrow(_count_subwords(tokenizer), "id long, n double").groupBy("id").agg(F.sum("n").alias("n")).collect():
         n[row.id] += row.n
-    n[end] += texts.count()
+    n_texts = texts.count()
+    n[end] += n_texts
     network = Attention()
     number = np.full(size, network.rare)
     number[np.argsort(-n, kind="stable")[: network.rare]] = np.arange(min(network.rare, size))
     share = np.log(n / np.bincount(number, n)[number])
-    sample = [r.text for r in texts.where("text is not null").orderBy(F.xxhash64("text"), "text").limit(FIT_TEXTS).select("text").collect()]
-    stream, sizes = _subwords(find_words(pa.array(sample, pa.string())), processor, end)
-    stream = np.concatenate([[end], stream]).astype(np.int64)
-    network.fit(number[stream], np.cumsum(sizes) - sizes, sizes)
+    if n_texts:
+        train_network(network, texts, n.sum() - size / 2, tokenizer, number, end)
     return LanguageModel(tokenizer, number, share, network, end)
 
 

@@ -69,3 +69,10 @@ def test_scores_and_counts(spark, words):
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(t), sum(seen[w] > 0 for w in t), total)
         assert abs(got[i].base_score - base) < 1e-6 * max(1, abs(base)) and got[i].score < 0
     assert got[1].score > got[42].score * 10
+
+
+def test_network_learns_from_every_text_however_often_one_is_repeated(spark, words):
+    texts = [words(1, 40), words(2, 40)]
+    docs = spark.createDataFrame([(i, texts[i % 2], i < 2) for i in range(4_200)], "doc_id long, text string, held_out boolean")
+    for r in score_texts(docs, read_model()).where("held_out").collect():
+        assert r.score > r.base_score / 2
