@@ -1,12 +1,12 @@
 """Passages that documents repeat from earlier ones, word for word or with small changes.
 
-1. Seeds: of every 16 consecutive 8-word runs the one with the lowest hash. Two documents that share 23 words in
-   a row share a seed there. Each seed is joined with its first occurrence only, so a passage in many documents
+1. Seeds: of every 8 consecutive 8-word runs the one with the lowest hash. Two documents that share 15 words in
+   a row share a seed there, as they do in any 60-word passage with up to 3 changed words. Each seed is joined with its first occurrence only, so a passage in many documents
    gives one match per document and not one per pair.
 2. Chaining: the matches of a document with a source are chained in order. A chain gains by each seed and pays for
    the words it skips on both sides; a Fenwick tree holds the best chain that ends before each place of the source.
 3. Alignment: the words around and between a chain's seeds are compared, which sets the ends of its passages and
-   counts the words that agree.
+   counts the words that agree. Both ends go on past changed, added and missing words.
 """
 
 from __future__ import annotations
@@ -23,11 +23,13 @@ from pyspark.sql import types as T
 from lifeboat.llm.words import find_words, runs_of, text_slices
 from lifeboat.session import stored
 
-SEED_WORDS, WINDOW = 8, 16
+SEED_WORDS, WINDOW = 8, 8
 #: A chain pays so much for each word skipped on either side; a seed gains SEED_WORDS.
 GAP_COST = 0.1
 #: Words before and after a chain that alignment may add.
 MARGIN = 64
+#: A passage ends where so many changes bring no gain.
+CHANGES = 8
 
 
 def _rolling(values: np.ndarray, best: np.ufunc) -> np.ndarray:
@@ -137,35 +139,81 @@ def _agreeing(x: np.ndarray, y: np.ndarray) -> int:
     return int(differ[0]) if len(differ) else n
 
 
+def _beyond(x: list[int], y: list[int]) -> list[tuple[int, int, int]]:
+    """Equal runs (place in x, place in y, words) of two spans from their beginning on, past changed, added and missing words.
+
+    For each number of changes and each shift between the spans, only the way that gets furthest is followed. The runs
+    are those of the way with the most equal words less changes.
+    """
+    def way(i: int, j: int, gain: int, before: tuple | None) -> tuple:
+        start = i
+        while i < len(x) and j < len(y) and x[i] == y[j]:
+            i, j = i + 1, j + 1
+        return i, gain + i - start, start, before
+
+    ways = {0: way(0, 0, 0, None)}
+    best, best_shift, since = ways[0], 0, 0
+    shift_of = {id(best): 0}
+    kept = [best]
+    while since < CHANGES and ways:
+        since += 1
+        reached: dict[int, tuple] = {}
+        for shift, w in ways.items():
+            for i, to in ((w[0] + 1, shift), (w[0] + 1, shift - 1), (w[0], shift + 1)):
+                if i <= len(x) and 0 <= i + to <= len(y) and (to not in reached or (i, w[1]) > reached[to][:2]):
+                    reached[to] = (i, w[1], w)
+        ways = {shift: way(i, i + shift, gain - 1, w) for shift, (i, gain, w) in reached.items()}
+        for shift, w in ways.items():
+            shift_of[id(w)] = shift
+            kept.append(w)
+            if w[1] > best[1]:
+                best, since = w, 0
+    runs, w = [], best
+    while w:
+        if w[0] > w[2] or w[3] is None:
+            runs.append((w[2], w[2] + shift_of[id(w)], w[0] - w[2]))
+        w = w[3]
+    return runs[::-1]
+
+
 def align(x: np.ndarray, y: np.ndarray, chain: np.ndarray, min_agreement: float) -> list[list[int]]:
     """Passages around a chain of seeds (places in x and y) as [start, stop, source start, source stop, agreeing words].
 
-    Each seed grows to a run of equal words. Neighbouring runs become one passage for as long as at least
-    ``min_agreement`` of its longer side agrees; so no run is lost, and none is joined across a long change.
+    Each seed grows to a run of equal words, and more runs are looked for beyond both ends of the chain. From the longest
+    run on, neighbouring ones become one passage for as long as at least ``min_agreement`` of its longer side agrees; so
+    no run is lost, and none is joined across a long change.
     """
-    first = _agreeing(x[: chain[0, 0]][::-1], y[: chain[0, 1]][::-1])
-    (i, j), start = chain[0], chain[0] - first
-    runs, between = [], 0
-    for p, q in chain[1:]:
+    (i, j) = chain[0].tolist()
+    (_, _, first), *earlier = _beyond(x[:i][::-1].tolist(), y[:j][::-1].tolist())
+    runs = [[i - a - n, j - b - n, i - a, j - b, 0] for a, b, n in reversed(earlier)]
+    start, between = (i - first, j - first), 0
+    for p, q in chain[1:].tolist():
         left = _agreeing(x[i:p], y[j:q])
         if p - i != q - j or left < p - i:
             right = _agreeing(x[i + left : p][::-1], y[j + left : q][::-1])
             runs.append([*start, i + left, j + left, between])
             between = int((x[i + left : p - right] == y[j + left : q - right]).sum()) if p - i == q - j else 0
-            start = np.array([p - right, q - right])
+            start = (p - right, q - right)
         i, j = p, q
-    last = _agreeing(x[i:], y[j:])
+    (_, _, last), *later = _beyond(x[i:].tolist(), y[j:].tolist())
     runs.append([*start, i + last, j + last, between])
-    out: list[list[int]] = []
-    for a, source_a, b, source_b, between in runs:
-        if out:
-            w = out[-1]
-            same = w[4] + between + int(b - a)
-            if same >= min_agreement * max(b - w[0], source_b - w[2]):
-                out[-1] = [w[0], int(b), w[2], int(source_b), same]
-                continue
-        out.append([int(a), int(b), int(source_a), int(source_b), int(b - a)])
-    return out
+    runs += [[i + a, j + b, i + a + n, j + b + n, 0] for a, b, n in later]
+    out, free = [], [True] * len(runs) + [False]
+    for k in sorted(range(len(runs)), key=lambda k: runs[k][0] - runs[k][2]):
+        if not free[k]:
+            continue
+        free[k], low, high, same, grows = False, k, k, runs[k][2] - runs[k][0], True
+        while grows:
+            grows = False
+            for after in (True, False):
+                new, gap = (high + 1, high + 1) if after else (low - 1, low)
+                a, b = min(low, new), max(high, new)
+                if free[new]:
+                    more = same + runs[new][2] - runs[new][0] + runs[gap][4]
+                    if more >= min_agreement * max(runs[b][2] - runs[a][0], runs[b][3] - runs[a][1]):
+                        free[new], low, high, same, grows = False, a, b, more, True
+        out.append([runs[low][0], runs[high][2], runs[low][1], runs[high][3], same])
+    return sorted(out)
 
 
 def _align(min_words: int, min_agreement: float):

@@ -68,6 +68,17 @@ def test_passages_are_found_with_their_ends_and_cut_after_the_first(documents, w
     assert left[0].text == texts[0] and left[4].text is None and left[2].text == words(14, 50)
 
 
+def test_passages_with_changes_at_any_place_are_found(documents, words):
+    shared = words(5, 60)
+    w = shared.split()
+    copies = [edited(shared, *places) for i in range(60) for places in ((i,), (i, i * 7 % 60), (i, (i + 3) % 60, (i + 20) % 60))]
+    copies += [" ".join(w[:i] + more + w[i + 1 :]) for i in range(60) for more in ([], [w[i], "added"])]
+    texts = [words(10, 40) + " " + shared + " " + words(11, 40)] + [f"{words(100 + i, 20)} {c} {words(900 + i, 20)}" for i, c in enumerate(copies)]
+    found = {r.doc_id: r for r in repeated_passages(documents(texts)).where("source_id = 0").collect()}
+    assert sorted(found) == list(range(1, len(texts)))
+    assert all(r.same >= 0.8 * max(r.stop - r.start, r.source_stop - r.source_start) for r in found.values())
+
+
 def test_benchmark_runs_and_near_matches(spark, documents, words):
     item = words(20, 14)
     benchmark = spark.createDataFrame([(1, item), (10, "Two, words!"), (2, None), (3, "..."), (1, item)], "item_id long, text string")
