@@ -7,6 +7,8 @@
    the words it skips on both sides; a Fenwick tree holds the best chain that ends before each place of the source.
 3. Alignment: the words around and between a chain's seeds are compared, which sets the ends of its passages and
    counts the words that agree. Both ends go on past changed, added and missing words.
+4. Exact repeats: a seed's first occurrence can hide a later document that has more of the passage. So where all seeds
+   of a stretch are repeated, its runs of full length are joined with their own first occurrence too.
 """
 
 from __future__ import annotations
@@ -233,6 +235,67 @@ def _align(min_words: int, min_agreement: float):
     return run
 
 
+def _full_runs(min_words: int):
+    """(run, doc_id, place, open) for each run of ``min_words`` words whose seeds other documents have; open: in no passage yet."""
+    inside = max(0, min_words - SEED_WORDS - WINDOW + 2)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for x, y in text_slices(batch.column(1)):
+                words = find_words(batch.column(1)[x:y])
+                seeds, runs = runs_of(words.hashes, SEED_WORDS), runs_of(words.hashes, min_words)
+                rows, places, free, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)], [np.zeros(0, np.uint64)]
+                for i in range(x, y):
+                    a, b = words.splits[i - x : i - x + 2]
+                    n = b - a - min_words + 1
+                    if n <= 0:
+                        continue
+                    own = seeds[a : b - SEED_WORDS + 1]
+                    lone = np.r_[0, np.cumsum(~np.isin(_rolling(own, np.minimum), own[np.asarray(batch.column(2)[i].values)]))]
+                    open_ = np.ones(n, bool)
+                    for span in batch.column(3)[i].as_py() or []:
+                        open_[span["start"] : max(span["start"], span["stop"] - min_words + 1)] = False
+                    at = np.flatnonzero(lone[inside : inside + n] == lone[:n])
+                    rows.append(np.full(len(at), i))
+                    places.append(at)
+                    free.append(open_[at])
+                    found.append(runs[a + at])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.concatenate(found).view(np.int64)), batch.column(0).take(pa.array(np.concatenate(rows))),
+                    pa.array(np.concatenate(places).astype(np.int32)), pa.array(np.concatenate(free))], names=["run", "doc_id", "place", "open"])
+    return run
+
+
+def _join_runs(min_words: int):
+    """Passages of the overlapping and adjacent runs of each (doc_id, source_id, shift, places)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, spans = [], []
+            for i, places in enumerate(batch.column(3)):
+                p, shift = np.asarray(places.values).astype(np.int64), batch.column(2)[i].as_py()
+                for part in np.split(p, np.flatnonzero(np.diff(p) > min_words) + 1):
+                    start, stop = int(part[0]), int(part[-1]) + min_words
+                    rows.append(i)
+                    spans.append((start, stop, start + shift, stop + shift, stop - start))
+            at = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), *[pa.array(c) for c in np.array(spans, np.int64).reshape(-1, 5).T]],
+                                             names=["doc_id", "source_id", "start", "stop", "source_start", "source_stop", "same"])
+    return run
+
+
+def _exact_repeats(texts: DataFrame, shared: DataFrame, passages: DataFrame, min_words: int) -> DataFrame:
+    """Exact repeats that ``passages`` don't cover. ``shared`` has the places of seeds that several documents have."""
+    places = shared.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    runs = stored(texts.join(places.join(spans, "doc_id", "left"), "doc_id").select("doc_id", "text", "places", "spans").mapInArrow(
+        _full_runs(min_words), "run long, doc_id long, place int, open boolean"), "full-runs")
+    first = runs.groupBy("run").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max(F.when(F.col("open"), F.col("doc_id"))).alias("last")).where(
+        "first.doc_id < last")
+    return runs.where("open").join(first, "run").where("doc_id > first.doc_id").groupBy(
+        "doc_id", F.col("first.doc_id").alias("source_id"), (F.col("first.place") - F.col("place")).alias("shift")).agg(
+        F.array_sort(F.collect_set("place")).alias("places")).mapInArrow(_join_runs(min_words), passages.schema)
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50, min_agreement: float = 0.8) -> DataFrame:
     """Passages of at least ``min_words`` words that a document shares with one of a lower doc_id.
 
@@ -244,7 +307,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_agreement: float
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     seeds = texts.mapInArrow(_seeds, "seed long, doc_id long, place int")
     first = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
-    matches = seeds.join(first, "seed").where("doc_id > first.doc_id").groupBy("doc_id", F.col("first.doc_id").alias("source_id")).agg(
+    shared = stored(seeds.join(first, "seed").select("doc_id", "place", "first"), "shared-seeds")
+    matches = shared.where("doc_id > first.doc_id").groupBy("doc_id", F.col("first.doc_id").alias("source_id")).agg(
         F.array_sort(F.collect_set(F.struct("place", F.col("first.place").alias("source_place")))).alias("matches"))
     found = stored(matches.mapInArrow(
         _chain, "doc_id long, source_id long, a long, b long, source_a long, source_b long, chain array<long>"), "chains")
@@ -256,7 +320,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_agreement: float
     theirs = words.select(F.col("doc_id").alias("source_id"), F.col("a").alias("source_a"), F.col("b").alias("source_b"), F.col("words").alias("source_words"))
     aligned = found.join(words, ["doc_id", "a", "b"]).join(theirs, ["source_id", "source_a", "source_b"]).mapInArrow(
         _align(min_words, min_agreement), "doc_id long, source_id long, start long, stop long, source_start long, source_stop long, same long")
-    return aligned.distinct()
+    passages = stored(aligned.distinct(), "passages")
+    return passages.union(_exact_repeats(texts, shared, passages, min_words))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

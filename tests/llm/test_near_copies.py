@@ -79,6 +79,17 @@ def test_passages_with_changes_at_any_place_are_found(documents, words):
     assert all(r.same >= 0.8 * max(r.stop - r.start, r.source_stop - r.source_start) for r in found.values())
 
 
+def test_exact_repeats_are_found_though_their_parts_occur_earlier(documents, words):
+    shared = [words(1_000 + i, 60).split() for i in range(40)]
+    parts = [" ".join(s[a : a + 30]) + " " + words(2_000 + i + a, 9) for a in (0, 30) for i, s in enumerate(shared)]
+    whole = [f"{words(3_000 + 50 * k + i, 9)} {' '.join(s)} {words(4_000 + 50 * k + i, 9)}" for k in (0, 1) for i, s in enumerate(shared)]
+    covered = {i: set() for i in range(120, 160)}
+    for r in repeated_passages(documents(parts + whole)).collect():
+        assert r.source_id == r.doc_id - 40
+        covered[r.doc_id] |= set(range(r.start, r.stop))
+    assert all(c >= set(range(9, 69)) for c in covered.values())
+
+
 def test_benchmark_runs_and_near_matches(spark, documents, words):
     item = words(20, 14)
     benchmark = spark.createDataFrame([(1, item), (10, "Two, words!"), (2, None), (3, "..."), (1, item)], "item_id long, text string")
