@@ -1,12 +1,12 @@
 """Near-duplicate embeddings by cosine similarity.
 
-Vectors are dealt into buckets by the side they take of random planes, in as many independent tables as a link at
-the threshold needs to be found with the asked probability. Inside a bucket, tiles of vectors are compared in the
+Vectors are dealt into cells by their leading principal components. A cell is as wide as two linked vectors can lie
+apart, so comparing each cell with itself and its neighbours loses no pair. Tiles of vectors are compared in the
 order of their principal components: the leading ones first, with the norms of the rest as a bound on what they can
 add. A tile or pair is left as soon as it cannot reach the threshold. What remains is decided in double precision.
 
-A large bucket is split into blocks and every pair of blocks is a task. Equal vectors are compared once. A pair that
-meets in several tables counts in the first, so links are summed without ever being listed.
+A large cell is split into blocks and every pair of blocks is a task. Equal vectors are compared once. A pair meets in
+one task only, so links are summed without ever being listed.
 """
 
 from __future__ import annotations
@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from lifeboat.llm.components import connected_components, smallest_reachable
 from lifeboat.session import stored
 
-#: Vectors that a bucket is meant to hold, and the most that one side of a task holds.
-BUCKET = 4_096
+#: Vectors that one side of a task is meant to hold.
+BLOCK = 4_096
+#: Most principal components that cells are made of.
+CELL_AXES = 3
 TILE = 1_024
 #: Principal components that are added at a time.
 STEP = 16
-SEED = 20
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -63,27 +64,24 @@ def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
     return np.linalg.eigh(total.reshape(width, width))[1][:, ::-1]
 
 
-def _sides(planes: np.ndarray):
-    """Add to each vector its bucket in every table."""
-    tables, bits, width = planes.shape
+def _cells(axes: np.ndarray, side: float):
+    """Add to each vector its cell: the number of its interval on each axis."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = _matrix(batch.column("embedding"), width)
-            sides = np.einsum("nw,tbw->ntb", x, planes) > 0
-            buckets = (sides * (1 << np.arange(bits))).sum(2).astype(np.int64)
+            cells = np.floor(unit(_matrix(batch.column("embedding"), len(axes))) @ axes / side).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * tables, pa.int32()), pa.array(buckets.ravel()))],
-                names=[*batch.schema.names, "buckets"])
+                [*batch.columns, pa.ListArray.from_arrays(pa.array(np.arange(len(cells) + 1) * axes.shape[1], pa.int32()), pa.array(cells.ravel()))],
+                names=[*batch.schema.names, "cell"])
     return run
 
 
 def similar_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """All (i, j) with a cosine of a[i] and b[j] of at least ``threshold``; rows are unit vectors."""
-    p, q = a @ axes, b @ axes
+    p, q = (a @ axes).astype(np.float32), (b @ axes).astype(np.float32)
     rest = lambda x: np.sqrt(np.maximum(0, np.cumsum((x * x)[:, ::-1], axis=1)[:, ::-1]))
-    rest_p, rest_q = np.c_[rest(p), np.zeros(len(p))], np.c_[rest(q), np.zeros(len(q))]
-    floor = threshold - 1e-9
-    dots, i = np.zeros((len(p), len(q))), None
+    rest_p, rest_q = (np.pad(rest(x), ((0, 0), (0, 1))) for x in (p, q))
+    floor = np.float32(threshold - 1e-5)
+    dots, i = np.zeros((len(p), len(q)), np.float32), None
     for k in range(0, p.shape[1], STEP):
         to = min(k + STEP, p.shape[1])
         if i is None:
@@ -105,12 +103,11 @@ def similar_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: flo
 
 
 def _compare(axes: np.ndarray, threshold: float):
-    """One pair of blocks of a bucket: for each vector its links there and the smallest id they reach."""
+    """One pair of blocks: for each vector its links there and the smallest id they reach."""
     def run(group: pa.Table) -> pa.Table:
         key, ids, copies, block = (np.asarray(group[c].combine_chunks()) for c in ("key", "first_id", "copies", "block"))
         x = unit(_matrix(group["embedding"].combine_chunks(), len(axes)))
-        buckets = np.array(group["buckets"].to_pylist())
-        table, one, two = (group[c][0].as_py() for c in ("table", "i", "j"))
+        one, two = (group[c][0].as_py() for c in ("i", "j"))
         left, right = np.flatnonzero(block == one), np.flatnonzero(block == two)
         links, ends = np.zeros(len(ids), np.int64), [(np.zeros(0, np.int64),) * 2]
         for a in range(0, len(left), TILE):
@@ -118,10 +115,8 @@ def _compare(axes: np.ndarray, threshold: float):
                 u, v = left[a : a + TILE], right[b : b + TILE]
                 i, j = similar_pairs(x[u], x[v], axes, threshold)
                 i, j = u[i], v[j]
-                new = ~(buckets[i, :table] == buckets[j, :table]).any(1)
                 if one == two and a == b:
-                    new &= i < j
-                i, j = i[new], j[new]
+                    i, j = i[i < j], j[i < j]
                 np.add.at(links, i, copies[j])
                 np.add.at(links, j, copies[i])
                 node, root = smallest_reachable(i, j)
@@ -133,11 +128,10 @@ def _compare(axes: np.ndarray, threshold: float):
     return run
 
 
-def link_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.99) -> DataFrame:
+def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     """Link vectors with a cosine similarity of at least ``threshold``, whatever their other columns say.
 
-    Reads vec_id and embedding. No pair below the threshold is linked; a pair at it is found with a probability of
-    ``recall``, closer ones more surely. A vector that is null, zero or empty, or has a null or non-finite component,
+    Reads vec_id and embedding. Every pair at or above the threshold is linked and none below it. A vector that is null, zero or empty, or has a null or non-finite component,
     links with nothing, and so do vectors of different lengths. Returns for each row vec_id, n_links (other rows linked directly), component_id
     (smallest vec_id reachable by links, itself included) and kept (it is that one). Rows that repeat a vec_id are
     separate vectors with one name; a row without vec_id links with nothing.
@@ -150,7 +144,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
     distinct = stored(keyed.where("embedding is not null and vec_id is not null").groupBy("key", "embedding").agg(
         F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
     n, width = distinct.agg(F.count(F.lit(1)), F.max(F.size("embedding"))).first()
-    found = _find_links(distinct, n, width or 1, threshold, recall)
+    found = _find_links(distinct, n, width or 1, threshold)
     component = connected_components(found.select("first_id", "root"))
     links = found.groupBy("key").agg(F.sum("n_links").alias("n_links"))
     each = distinct.select("key", "first_id", "copies").join(component.withColumnRenamed("node", "first_id"), "first_id", "left").join(
@@ -161,21 +155,24 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
     return out.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
 
 
-def _find_links(distinct: DataFrame, n: int, width: int, threshold: float, recall: float) -> DataFrame:
-    bits = max(0, math.ceil(math.log2(max(1, n) / BUCKET)))
-    together = (1 - math.acos(threshold) / math.pi) ** bits
-    tables = 1 if bits == 0 else math.ceil(math.log(1 - recall) / math.log(1 - together))
-    planes = np.random.default_rng(SEED).standard_normal((tables, bits, width))
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in distinct.schema) + ", buckets array<long>"
-    dealt = distinct.mapInArrow(_sides(planes), schema).select("*", F.posexplode("buckets").alias("table", "bucket")).withColumn(
-        "size", F.size("embedding"))
-    keys = ["size", "table", "bucket"]
-    blocks = dealt.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / BUCKET).alias("blocks"))
-    pairs = dealt.join(blocks, keys).withColumn("block", F.pmod(F.xxhash64("key", F.lit(1)), "blocks")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns({
-            "i": F.least("block", "other"), "j": F.greatest("block", "other")})
-    return stored(pairs.groupBy(*keys, "i", "j").applyInArrow(
-        _compare(principal_axes(distinct, width), threshold), "key long, first_id long, root long, n_links long"), "vector-links")
+def _find_links(distinct: DataFrame, n: int, width: int, threshold: float) -> DataFrame:
+    axes = principal_axes(distinct, width)
+    # Unit vectors with a cosine of c are sqrt(2 - 2c) apart, and no further on any axis.
+    side = max(0.1, math.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-6)
+    leading = min(CELL_AXES, width, int(math.log(max(1, n / BLOCK), 4)))
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in distinct.schema) + ", cell array<int>"
+    dealt = distinct.mapInArrow(_cells(axes[:, :leading], side), schema).withColumn("size", F.size("embedding"))
+    cells = stored(dealt.groupBy("size", "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")).repartition(1).withColumn(
+        "first_block", F.monotonically_increasing_id() * (1 << 20)), "vector-cells")
+    other = cells.select("size", F.col("cell").alias("other_cell"), F.explode(F.expr(
+        "sequence(first_block, first_block + blocks - 1)")).alias("other"))
+    near = cells.join(other, "size").where("forall(zip_with(cell, other_cell, (x, y) -> abs(x - y) <= 1), x -> x)").groupBy(
+        "size", "cell", "blocks", "first_block").agg(F.collect_list("other").alias("others"))
+    pairs = dealt.join(near, ["size", "cell"]).withColumn("block", F.col("first_block") + F.pmod(F.xxhash64("key", F.lit(1)), "blocks")).withColumn(
+        "other", F.explode("others")).select("key", "embedding", "first_id", "copies", "size", "block", F.least("block", "other").alias("i"),
+                                             F.greatest("block", "other").alias("j"))
+    return stored(pairs.groupBy("size", "i", "j").applyInArrow(
+        _compare(axes, threshold), "key long, first_id long, root long, n_links long"), "vector-links")
 
 
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

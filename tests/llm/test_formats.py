@@ -66,6 +66,17 @@ def test_vectors_link_by_cosine(spark):
     assert got == want
 
 
+def test_no_link_is_lost_among_many_vectors(spark):
+    r = np.random.default_rng(4)
+    x, y = r.standard_normal((2, 9_000, 24))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(1, keepdims=True) * x
+    y /= np.linalg.norm(y, axis=1, keepdims=True)
+    both = np.concatenate([x, 0.9501 * x + (1 - 0.9501**2) ** 0.5 * y])
+    got = link_vectors(spark.createDataFrame(list(enumerate(both.tolist())), "vec_id long, embedding array<double>"))
+    assert got.where("n_links = 1 and component_id = vec_id % 9000").count() == 18_000
+
+
 def test_merge_runs_orders_everything():
     r = np.random.default_rng(1)
     for k in range(6):
