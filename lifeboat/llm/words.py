@@ -37,6 +37,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _CODES = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _STEP)
+#: Codes of bytes that tell A-Z from a-z.
+EXACT_CODES = _CODES.copy()
 _CODES[65:91] = _CODES[97:123]
 
 
@@ -76,8 +78,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, o - o[0]
 
 
-def find_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
-    """Split texts into words and hash each."""
+def find_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, byte_codes: np.ndarray = _CODES) -> Words:
+    """Split texts into words and hash each. With EXACT_CODES, A-Z differ from a-z."""
     data, begins = text_bytes(texts)
     inside = word_bytes[data]
     edge = np.zeros(len(data) + 1, bool)
@@ -86,7 +88,7 @@ def find_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
     first[1:] &= ~inside[:-1] | edge[1:-1]
     last[:-1] &= ~inside[1:] | edge[1:-1]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    codes = np.where(word_bytes, _CODES, np.uint64(0))
+    codes = np.where(word_bytes, byte_codes, np.uint64(0))
     hashes = np.empty(len(start), np.uint64)
     for i in range(0, len(start), _BLOCK_WORDS):
         s = start[i : i + _BLOCK_WORDS]
