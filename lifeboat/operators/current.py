@@ -74,6 +74,17 @@ def current_records(rows: DataFrame) -> DataFrame:
     return current_from_summary(summarize(rows))
 
 
+def record_history(rows: DataFrame) -> DataFrame:
+    """What landed of each passenger at each time: the landing columns and ``agree``.
+
+    ``agree`` is false when different rows landed at once; one of them stands for all. The record that is current at any
+    moment is the latest one before it, if its rows agree.
+    """
+    payload = F.struct(*_PAYLOAD)
+    return rows.groupBy(ID, "loaded_at").agg(F.max(payload).alias("hi"), F.min(payload).alias("lo")).select(
+        ID, "hi.*", "loaded_at", F.col("hi").eqNullSafe(F.col("lo")).alias("agree")).select(*LANDING_COLUMNS, "agree")
+
+
 def duplicate_report(rows: DataFrame, compared: list[str]) -> DataFrame:
     """Passengers delivered more than once.
 

@@ -6,8 +6,9 @@ A scored row carries ``label`` (0/1), ``prediction`` (0/1) and
 
 Confusion counts are one map-side combined aggregation. The exact ROC AUC
 first collapses rows to one row per distinct score, then ranks scores in two
-levels: running totals over coarse score buckets (a bounded table per group)
-and a running sum within each (group, bucket). No group, however large, is
+levels: running totals over score buckets (a bounded table per group) and a
+running sum within each (group, bucket). Buckets are equally wide in log odds,
+so scores crowded near 0 or 1 are told apart too. No group, however large, is
 ranked in a single task.
 """
 
@@ -27,7 +28,6 @@ THRESHOLD_PRESETS = {
     "prod": {"accuracy": 0.80, "precision": 0.75, "recall": 0.70, "f1_score": 0.75, "roc_auc": 0.85},
 }
 
-AUC_BUCKETS = 1024
 BINNED_AUC_BUCKETS = 10_000
 
 
@@ -106,31 +106,45 @@ def _below_window(keys: Sequence[str], extra: Sequence[str], order: str) -> Wind
     return Window.partitionBy(*keys, *extra).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def roc_auc(rows: DataFrame, keys: Sequence[str] = (), buckets: int = AUC_BUCKETS,
-            weight: str | None = None) -> DataFrame:
-    """Exact ROC AUC per group: share of (positive, negative) pairs ranked right, ties half.
+def _odds_bucket() -> Column:
+    """A bucket that never falls as the probability rises: 1/256 of log odds wide, at most some 20,000 in all."""
+    p = F.col("probability")
+    return F.when(p <= 0, -100_000).when(p >= 1, 100_000).otherwise(F.floor(F.log(p / (1 - p)) * 256)).cast("int")
 
-    Null when a group has no positive or no negative row. Pair counts are
-    summed as exact decimals, so the value does not depend on row order.
+
+def ranked_scores(rows: DataFrame, keys: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """One row per group and distinct probability: how many positive and negative rows have it, score lower, and are in the group.
+
+    Columns: keys, probability, p, n, p_below, n_below, p_all, n_all.
     """
     keys = list(keys)
     label = F.col("label")
     scores = rows.groupBy(*keys, "probability").agg(
         _tally(label == 1, weight).alias("p"), _tally(label == 0, weight).alias("n"),
-    ).withColumn("bucket", _score_bucket(buckets))
-    # Both branches read the same per-score counts (p is kept so that column
-    # pruning leaves them identical), so Spark computes them once and reuses the exchange.
-    per_bucket = scores.groupBy(*keys, "bucket").agg(F.sum("n").alias("nb"), F.sum("p").alias("pb"))
-    per_bucket = per_bucket.withColumn(
-        "neg_before", F.coalesce(F.sum("nb").over(_below_window(keys, [], "bucket")), F.lit(0))
-    ).where(F.col("pb") + F.col("nb") >= 0).drop("nb", "pb")
-    ranked = scores.join(per_bucket, [*keys, "bucket"]).withColumn(
-        "below",
-        F.col("neg_before") + F.coalesce(F.sum("n").over(_below_window(keys, ["bucket"], "probability")), F.lit(0)),
-    )
+    ).withColumn("_bucket", _odds_bucket())
+    # Both branches read the same per-score counts, so Spark computes them once and reuses the exchange.
+    group = Window.partitionBy(*keys)
+    before = _below_window(keys, [], "_bucket")
+    buckets = scores.groupBy(*keys, "_bucket").agg(F.sum("p").alias("_p"), F.sum("n").alias("_n")).select(
+        *keys, "_bucket", F.sum("_p").over(before).alias("_p_before"), F.sum("_n").over(before).alias("_n_before"),
+        F.sum("_p").over(group).alias("p_all"), F.sum("_n").over(group).alias("n_all"))
+    within = _below_window(keys, ["_bucket"], "probability")
+
+    def below(c: str) -> Column:
+        return (F.coalesce(F.col(f"_{c}_before"), F.lit(0)) + F.coalesce(F.sum(c).over(within), F.lit(0))).alias(f"{c}_below")
+
+    return scores.join(buckets, [*keys, "_bucket"]).select(*keys, "probability", "p", "n", below("p"), below("n"), "p_all", "n_all")
+
+
+def roc_auc(rows: DataFrame, keys: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """Exact ROC AUC per group: share of (positive, negative) pairs ranked right, ties half.
+
+    Null when a group has no positive or no negative row. Pair counts are
+    summed as exact decimals, so the value does not depend on row order.
+    """
     dec = "decimal(38,0)"
-    twice_pairs = F.col("p").cast(dec) * (2 * F.col("below") + F.col("n")).cast(dec)
-    return ranked.groupBy(*keys).agg(
+    twice_pairs = F.col("p").cast(dec) * (2 * F.col("n_below") + F.col("n")).cast(dec)
+    return ranked_scores(rows, keys, weight).groupBy(*keys).agg(
         F.sum(twice_pairs).alias("_num"), F.sum("p").alias("_p"), F.sum("n").alias("_n"),
     ).select(
         *keys,
@@ -140,6 +154,25 @@ def roc_auc(rows: DataFrame, keys: Sequence[str] = (), buckets: int = AUC_BUCKET
     )
 
 
+def best_threshold(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The cutoff with the highest class-1 F1 of each group that has a positive row, and what it gains.
+
+    A row counts as predicted 1 when its probability is the cutoff or more. Every distinct probability is tried; of
+    equally good ones the largest wins. Columns: keys, threshold, precision, recall, f1_score, and default_f1, the F1 of
+    predicting 1 above 0.5.
+    """
+    keys = list(keys)
+    at = {"tp": F.col("p_all") - F.col("p_below"), "fp": F.col("n_all") - F.col("n_below"), "fn": F.col("p_below")}
+    tried = ranked_scores(rows, keys).where("p_all > 0").withColumns(at).select(
+        *keys, "probability", "p", "n", "p_all", precision_expr().alias("precision"), recall_expr().alias("recall"), f1_expr().alias("f1_score"))
+    above = F.col("probability") > 0.5
+    best = tried.groupBy(*keys).agg(
+        F.max(F.struct("f1_score", "probability", "precision", "recall")).alias("_best"), F.first("p_all").alias("_p"),
+        F.coalesce(F.sum(F.when(above, F.col("p"))), F.lit(0)).alias("tp"), F.coalesce(F.sum(F.when(above, F.col("n"))), F.lit(0)).alias("fp"))
+    return best.withColumn("fn", F.col("_p") - F.col("tp")).select(
+        *keys, F.col("_best.probability").alias("threshold"), "_best.precision", "_best.recall", "_best.f1_score", f1_expr().alias("default_f1"))
+
+
 def roc_auc_binned(rows: DataFrame, keys: Sequence[str] = (), buckets: int = BINNED_AUC_BUCKETS) -> DataFrame:
     """ROC AUC from score buckets: one aggregation and a running sum over the buckets.
 
@@ -217,3 +250,22 @@ def calibration(rows: DataFrame, keys: Sequence[str] = (), bins: int = 10) -> Da
     return rows.groupBy(*keys, b.alias("bin")).agg(
         F.count(F.lit(1)).alias("n"), F.avg(p).alias("mean_probability"),
         F.avg((F.col("label") == 1).cast("double")).alias("positive_rate"))
+
+
+def latency_percentiles(requests: DataFrame, keys: Sequence[str], percents: Mapping[str, int]) -> DataFrame:
+    """Per group: n_requests, n_failed (status other than 'ok'), failure_rate, and exact percentiles of the ok requests' latency.
+
+    ``percents`` names each percentile column. A percentile is the least latency that at least so many percent of the ok
+    requests don't exceed, null without any. Only counts of distinct latencies are ordered, never the requests themselves.
+    """
+    keys = list(keys)
+    ok = F.col("status").eqNullSafe("ok")
+    counts = requests.groupBy(*keys, ok.alias("_ok"), F.when(ok, F.col("latency_ms")).alias("_ms")).agg(F.count(F.lit(1)).alias("_n"))
+    timed = F.when(F.col("_ms").isNotNull(), F.col("_n"))
+    group = Window.partitionBy(*keys)
+    up_to = group.orderBy(F.col("_ms").asc_nulls_first()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumns({"_up_to": F.sum(timed).over(up_to), "_timed": F.sum(timed).over(group)})
+    failed = F.coalesce(F.sum(F.when(~F.col("_ok"), F.col("_n"))), F.lit(0))
+    return ranked.groupBy(*keys).agg(
+        F.sum("_n").alias("n_requests"), failed.alias("n_failed"), (failed / F.sum("_n")).alias("failure_rate"),
+        *[F.min(F.when(F.col("_up_to") * 100 >= F.col("_timed") * percent, F.col("_ms"))).alias(name) for name, percent in percents.items()])

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lifeboat.functions import columns as C
 from lifeboat.functions import recipe as R
 from lifeboat.operators import profile
 from lifeboat.operators.split import stratified_split as split_rows
@@ -38,20 +39,23 @@ def feature_table_path(spark: SparkSession) -> str:
     return job_folder(spark, "tables", "features")
 
 
-def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the feature table whole, then profile the written table.
+def write_and_profile(table: DataFrame, path: str) -> DataFrame:
+    """Write a feature table whole, and its row count, column summary and ranked label correlation beside it.
 
-    Writes ``features`` plus its row count, column summary and ranked label
-    correlation beside it; returns the feature table as read back.
+    Returns the feature table as read back.
     """
-    path = feature_table_path(spark)
-    table = write_table(features(spark, data_dir), path)
+    table = write_table(table, path)
     write_table(profile.row_counts(table), path + "_row_count")
     write_table(profile.describe_columns(table, R.TABLE_COLUMNS), path + "_summary")
     write_table(profile.label_correlation(table, R.LABEL, NON_ID_COLUMNS), path + "_label_correlation")
     return table
 
 
+def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the feature table whole and profile it."""
+    return write_and_profile(features(spark, data_dir), feature_table_path(spark))
+
+
 def vectors(table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows with all 20 model features as an array of doubles, quarantined rows).
 
@@ -134,9 +138,11 @@ def feature_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC landing day and model feature: rows, null share and mean against all landed rows.
 
     Features follow the recipe row by row over every landed record (no
-    merging), so a day whose inputs shift stands out before retraining.
+    merging), so a day whose inputs shift stands out before retraining. Age and
+    Fare are taken before missing values are filled, which would hide them.
     """
     raw = manifest(spark, data_dir)
-    feats = R.build_features(raw, keep=["loaded_at"])
+    unfilled = {f"_{c}": C.nan_to_null(c) for c in ("Age", "Fare")}
+    feats = R.build_features(raw.withColumns(unfilled), keep=["loaded_at", *unfilled]).withColumns({c[1:]: F.col(c) for c in unfilled})
     day = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int"))
     return profile.drift_by_group(feats, day, "day", R.FEATURE_COLUMNS)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifeboat.operators import metrics as MX
-from lifeboat.operators.registry import current_champions
+from lifeboat.operators.as_of import in_force
+from lifeboat.operators.registry import CHAMPION, current_champions
 from lifeboat.sources.tables import read_table
 
 VERSION = ["model_name", "model_version"]
@@ -95,6 +96,35 @@ def calibration_by_version(spark: SparkSession, data_dir: str, bins: int = 10) -
     return MX.calibration(evaluable_requests(spark, data_dir), VERSION, bins)
 
 
+def choose_decision_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability cutoff with the best class-1 F1 of every served version, against the fixed 0.5."""
+    return MX.best_threshold(evaluable_requests(spark, data_dir), VERSION)
+
+
+def endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, failures and exact latency percentiles of every endpoint and UTC hour, health checks included."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("requested_at") / 3_600) * 3_600).alias("hour")
+    log = scoring_log(spark, data_dir).select("endpoint", hour, "status", "latency_ms")
+    return MX.latency_percentiles(log, ["endpoint", "hour"], {"latency_p50": 50, "latency_p95": 95, "latency_p99": 99})
+
+
+def audit_champion_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per served version: requests sent while it was its model's Champion, while another version was, and while none was.
+
+    Every request counts, whatever its status. The Champion at a moment is the version of the alias event with the highest
+    ``seq`` among those set by then, which need not be the one set last; a null version means there is none.
+    """
+    events = read_table(spark, data_dir, "model_aliases").where(F.col("alias") == CHAMPION).select(
+        "model_name", "set_at", "seq", "version").distinct()
+    requests = scoring_log(spark, data_dir).select(*VERSION, "requested_at")
+    champion = F.col("champion.version")
+    other = champion != F.col("model_version")
+    return in_force(requests, events, ["model_name"], "requested_at", "set_at", "seq", "champion").groupBy(*VERSION).agg(
+        F.count(F.lit(1)).alias("n_requests"), F.count_if(champion == F.col("model_version")).alias("n_champion"),
+        F.count_if(other).alias("n_other"), F.count_if(champion.isNull()).alias("n_none"),
+        F.max(F.when(other, F.col("requested_at"))).alias("last_other_at"))
+
+
 def approx_daily_unique_passengers(spark: SparkSession, data_dir: str, lg_config_k: int = 16) -> DataFrame:
     """Requests and approximate distinct passengers per served version and UTC day.
 

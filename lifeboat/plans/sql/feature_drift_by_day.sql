@@ -1,14 +1,14 @@
 WITH feat AS (
   SELECT CAST(Survived AS INTEGER) AS label, CAST(Pclass AS INTEGER) AS Pclass,
          CASE WHEN Sex = 'male' THEN 1 ELSE 0 END AS Sex_male,
-         CASE WHEN Age IS NULL OR isnan(Age) THEN 28.0 ELSE Age END AS Age,
+         CASE WHEN NOT isnan(Age) THEN Age END AS Age,
          CASE WHEN NOT isnan(Age) AND Age < 12 THEN 1 ELSE 0 END AS Is_Child,
          CASE WHEN NOT isnan(Age) AND Age >= 12 AND Age < 18 THEN 1 ELSE 0 END AS Is_Teen,
          CASE WHEN NOT isnan(Age) AND Age >= 60 THEN 1 ELSE 0 END AS Is_Senior,
          CAST(SibSp AS INTEGER) AS SibSp, CAST(Parch AS INTEGER) AS Parch,
          SibSp + Parch + 1 AS FamilySize,
          CASE WHEN SibSp + Parch = 0 THEN 1 ELSE 0 END AS IsAlone,
-         CASE WHEN Fare IS NULL OR isnan(Fare) THEN 14.45 ELSE Fare END AS Fare,
+         CASE WHEN NOT isnan(Fare) THEN Fare END AS Fare,
          CASE WHEN (CASE WHEN Fare IS NULL OR isnan(Fare) THEN 14.45 ELSE Fare END) > -1
               THEN ln(1 + (CASE WHEN Fare IS NULL OR isnan(Fare) THEN 14.45 ELSE Fare END)) END AS Fare_log,
          CASE WHEN Embarked = 'C' THEN 1 ELSE 0 END AS Embarked_C,

@@ -72,7 +72,7 @@ def fit_forest(spark: SparkSession, data_dir: str, n_estimators: int = 100, max_
                min_samples_split: int = 2, seed: int = 42) -> DataFrame:
     """Fit one forest on the training split and score the holdout; saves the fitted model."""
     folder = run_folder(spark, "fit_forest")
-    split = split_table(spark, FT.features(spark, data_dir), 0.2, seed, folder)
+    split = split_table(spark, FT.written_features(spark, data_dir), 0.2, seed, folder)
     train, holdout = split.where("split = 'train'"), split.where("split = 'holdout'")
     model = FO.fit(train, R.FEATURE_COLUMNS, R.LABEL, FO.ForestParams(n_estimators, max_depth, min_samples_split),
                    R.ID, seed)
@@ -91,7 +91,7 @@ def search_forest(spark: SparkSession, data_dir: str, max_evals: int = 10, seed:
                   parallelism: int = 4) -> DataFrame:
     """Tune the forest over the project grid; writes and returns the trials table."""
     folder = run_folder(spark, "search_forest")
-    split = split_table(spark, FT.features(spark, data_dir), 0.2, seed, folder).persist()
+    split = split_table(spark, FT.written_features(spark, data_dir), 0.2, seed, folder).persist()
     try:
         trials, _ = FO.search(split.where("split = 'train'"), split.where("split = 'holdout'"),
                               R.FEATURE_COLUMNS, R.LABEL, R.ID, max_evals, seed, parallelism)
@@ -104,7 +104,7 @@ def tpe_search(spark: SparkSession, data_dir: str, max_evals: int = 10, seed: in
                parallelism: int = 2) -> DataFrame:
     """Tune the forest with the tree-structured Parzen estimator; writes and returns the trials table."""
     folder = run_folder(spark, "tpe_search")
-    split = split_table(spark, FT.features(spark, data_dir), 0.2, seed, folder).persist()
+    split = split_table(spark, FT.written_features(spark, data_dir), 0.2, seed, folder).persist()
     try:
         trials, _ = FO.tpe_search(split.where("split = 'train'"), split.where("split = 'holdout'"),
                                   R.FEATURE_COLUMNS, R.LABEL, R.ID, max_evals, seed, parallelism=parallelism)
@@ -147,7 +147,7 @@ def publish_from_table(spark: SparkSession, table: DataFrame, root: str | None =
 
 def train_and_publish(spark: SparkSession, data_dir: str, max_evals: int = 10, seed: int = 42) -> DataFrame:
     """Publish the best of ``max_evals`` forests; returns the predictions table."""
-    _, predictions = publish_from_table(spark, FT.features(spark, data_dir), max_evals=max_evals, seed=seed)
+    _, predictions = publish_from_table(spark, FT.written_features(spark, data_dir), max_evals=max_evals, seed=seed)
     return predictions
 
 
@@ -202,7 +202,7 @@ def score_with_version(spark: SparkSession, table: DataFrame, version: int | Non
 
 def score_published_table(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
     """Score current records with a published version (requested, else Champion, else latest)."""
-    scored, bad = score_with_version(spark, FT.features(spark, data_dir), version)
+    scored, bad = score_with_version(spark, FT.written_features(spark, data_dir), version)
     folder = job_folder(spark, "tables")
     write_table(bad, os.path.join(folder, "scoring_quarantine"))
     return write_table(scored.select(*PREDICTION_COLUMNS, "version"), os.path.join(folder, "scored_passengers"))
@@ -226,7 +226,7 @@ def run_training_workflow(spark: SparkSession, data_dir: str, environment: str =
     MX.thresholds_for(environment)
     schema = schema or f"passenger_{environment}"
     raw = MF.land_raw_manifest(spark, data_dir, schema=schema, table="raw_manifest")
-    table = write_table(R.build_features(current_records(raw)), job_folder(spark, "tables", f"features_{environment}"))
+    table = FT.write_and_profile(R.build_features(current_records(raw)), job_folder(spark, "tables", f"features_{environment}"))
     version, _ = publish_from_table(spark, table, root, f"{schema}.survival_model", trials, test_size, seed)
     gate = validate_table(spark, table, environment, root, f"{schema}.survival_model")
     return gate.where(F.col("version") == version)

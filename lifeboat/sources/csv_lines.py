@@ -16,6 +16,7 @@ so parsing stays inside whole-stage codegen with no Python per row.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,16 +67,16 @@ def lines_of_files(files: DataFrame, folder: str) -> DataFrame:
 
 
 def _cleaned(line: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(line, r"^\uFEFF", ""), r"\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, r"^\uFEFF", ""), r"\r\z", "")
 
 
-def classify(lines: DataFrame, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
-    """Each line with ``kind`` ('header', 'blank', 'good', 'bad') and the typed fields of good lines."""
+def classify(lines: DataFrame, schema: T.StructType = RAW_SCHEMA, keep: Sequence[str] = ()) -> DataFrame:
+    """Each line with ``kind`` ('header', 'blank', 'good', 'bad'), the typed fields of good lines, and the columns ``keep``."""
     text = _cleaned(F.col("line"))
     padded = F.concat(F.lit(","), text)
     # Tokenise once per line. The one-element generator keeps the optimizer from
     # inlining the regex into every field expression below.
-    tokens = lines.select(*LINE_COLUMNS, F.inline(F.array(F.struct(
+    tokens = lines.select(*LINE_COLUMNS, *keep, F.inline(F.array(F.struct(
         text.alias("_text"),
         F.regexp_extract_all(padded, F.lit(_TOKEN), 1).alias("_fields"),
         padded.rlike(_LINE).alias("_shape_ok"),
@@ -94,7 +95,7 @@ def classify(lines: DataFrame, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
     kind = (F.when(F.col("_text") == F.lit(header_text(schema)), F.lit("header"))
             .when(F.col("_text") == F.lit(""), F.lit("blank"))
             .when(all_ok, F.lit("good")).otherwise(F.lit("bad")))
-    return tokens.select(*LINE_COLUMNS, kind.alias("kind"), *values)
+    return tokens.select(*LINE_COLUMNS, *keep, kind.alias("kind"), *values)
 
 
 def split_classified(classified: DataFrame, schema: T.StructType = RAW_SCHEMA) -> tuple[DataFrame, DataFrame]:
