@@ -32,7 +32,7 @@ def in_force(rows: DataFrame, events: DataFrame, keys: Sequence[str], at: str, s
     """
     keys = list(keys)
     event = F.struct(rank, *[c for c in events.columns if c not in (*keys, rank)])
-    happened = events.where(F.col(since).isNotNull() & F.col(rank).isNotNull()).select(
+    happened = events.dropna(subset=[*keys, since, rank]).select(
         *keys, F.col(since).alias(at), _slot(since, slot_seconds).alias("_slot"), F.lit(0).alias("_asks"), event.alias("_event"))
     asked = rows.withColumns({"_slot": _slot(at, slot_seconds), "_asks": F.lit(1)})
 

@@ -165,7 +165,7 @@ def validate_table(spark: SparkSession, table: DataFrame, preset: str = "dev", r
         "metric", "value", "threshold", "passed", "all_passed", F.lit(version).cast("int").alias("version"))
     rows = gated.collect()
     out = spark.createDataFrame(rows, gated.schema)
-    out.withColumn("model_name", F.lit(model_name)).withColumn("preset", F.lit(preset)).withColumn(
+    out.withColumn("model_name", F.lit(model_name)).withColumn("preset", F.lit(str(preset))).withColumn(
         "checked_at", F.lit(dt.datetime.now(dt.timezone.utc))).coalesce(1).write.mode("append").parquet(
         os.path.join(ms.root, "gate"))
     if rows and all(r["all_passed"] for r in rows):
