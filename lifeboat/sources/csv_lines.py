@@ -18,7 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,22 +41,34 @@ def header_text(schema: T.StructType = RAW_SCHEMA) -> str:
     return ",".join(f.name for f in schema.fields)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Physical lines of every file under ``folder``: file_name (relative), line_no (from 1), line."""
-    files = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
-    return lines_of_files(files.select(F.col("_metadata.file_path").alias("path"), "value"), folder)
+def _file_name(path: Column, folder: str) -> Column:
+    # File paths come percent-encoded; a plus sign in a name stands for itself.
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, r"^[A-Za-z][A-Za-z0-9+.-]*:(?://)?" + re.escape(folder.rstrip("/")) + "/", "")
 
 
-def lines_of_files(files: DataFrame, folder: str) -> DataFrame:
-    """Split whole-file rows ``(path, value)`` into physical lines.
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Physical lines of every file under ``folder``: file_name (relative), line_no (from 1), line.
 
-    A final line feed ends the last line rather than starting an empty one.
+    Large files are read in blocks, by many tasks. A line's number is its place in its block plus the lines of the
+    blocks before, which are counted first. A final line feed ends the last line rather than starting an empty one, and a
+    byte-order mark at the start of a file is dropped.
     """
-    # File paths come percent-encoded; a plus sign in a name stands for itself.
-    path = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
-    prefix = r"^[A-Za-z][A-Za-z0-9+.-]*:(?://)?" + re.escape(folder.rstrip("/")) + "/"
+    files = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+    # The ids rise by one from line to line of a block.
+    lines = files.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+                         F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    before = F.sum("n").over(Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    blocks = lines.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first")).select(
+        "path", "block", (F.coalesce(before, F.lit(0)) + 1 - F.col("first")).alias("offset"))
+    return lines.join(blocks, ["path", "block"]).select(
+        _file_name(F.col("path"), folder).alias("file_name"), (F.col("id") + F.col("offset")).alias("line_no"), "line")
+
+
+def lines_of_files(files: DataFrame, folder: str) -> DataFrame:
+    """Split whole-file rows ``(path, value)``, as a stream of small files gives them, into physical lines."""
     pieces = files.select(
-        F.regexp_replace(path, prefix, "").alias("file_name"),
+        _file_name(F.col("path"), folder).alias("file_name"),
         F.split(F.col("value"), "\n").alias("_pieces"),
         F.col("value").endswith("\n").alias("_ends"),
     )

@@ -2,6 +2,7 @@
 
 import collections
 import os
+import random
 
 import duckdb
 import pytest
@@ -75,3 +76,31 @@ def test_type_suffixes_are_no_numbers_and_names_stay(spark, tmp_path):
     good, bad = CSV.parse(CSV.read_lines(spark, str(folder)))
     assert [(r.file_name, r.line_no) for r in bad.collect()] == [("a b+c.csv", 1)]
     assert [(r.Age, r.Fare) for r in good.collect()] == [(0.5, 75.0)]
+
+
+def test_line_numbers_hold_wherever_a_file_is_cut(spark, tmp_path):
+    r = random.Random(4)
+    folder = tmp_path / "in"
+    (folder / "a b+c").mkdir(parents=True)
+    want = set()
+    for i in range(6):
+        lines = ["é" * r.randint(0, 9) + "x\r" * r.randint(0, 1) for _ in range(r.randint(1, 80))] + ["end"]
+        name = f"a b+c/{i}.csv" if i % 2 else f"{i}.csv"
+        (folder / name).write_bytes(("\n".join(lines) + "\n" * (i % 3 == 0)).encode())
+        want |= {(name, n, line) for n, line in enumerate(lines, 1)}
+    (folder / "empty.csv").write_bytes(b"")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for cut in ("1", "7", "64", "128m"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", cut)
+            rows = CSV.read_lines(spark, str(folder)).collect()
+            assert len(rows) == len(want) and {tuple(x) for x in rows} == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
+def test_one_trailing_carriage_return_is_dropped(spark):
+    # Made-up lines: the second ends in two carriage returns, so one stays in its last field.
+    lines = [("f", 1, "1,,,,,,,,,,,S\r"), ("f", 2, "2,,,,,,,,,,,S\r\r"), ("f", 3, "\r\r")]
+    got = {r.line_no: (r.kind, r.Embarked) for r in CSV.classify(spark.createDataFrame(lines, "file_name string, line_no bigint, line string")).collect()}
+    assert got == {1: ("good", "S"), 2: ("good", "S\r"), 3: ("bad", None)}
