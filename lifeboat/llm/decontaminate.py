@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lifeboat.llm.words import LETTERS_DIGITS, find_words, text_slices
+from lifeboat.llm.rows import packed, unpacked
 from lifeboat.session import stored
 
 #: Most phrase words sent to the tasks at once: about 100 MB.
@@ -177,5 +178,4 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents in which no benchmark passage occurs, with all their columns."""
-    whole = docs.select("text", F.struct("*").alias("document"))
-    return find_benchmark(whole, benchmark, window).where(F.size("hits") == 0).select("document.*")
+    return unpacked(find_benchmark(packed(docs), benchmark, window).where(F.size("hits") == 0), docs.columns)

@@ -17,13 +17,16 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifeboat.llm.components import connected_components
+from lifeboat.llm.rows import packed, unpacked
 from lifeboat.llm.words import find_words, mix, shingle_sets, text_slices
 from lifeboat.session import stored
 
@@ -112,10 +115,10 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(owners)), pa.array(np.concatenate(counts))], names=["owner", "n"])
 
 
-def _marks(likely: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size in which the bit of each doc_id of ``likely`` is set."""
+def _marks(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which the bit of each doc_id of ``ids`` is set."""
     place = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
-    words = likely.select(F.floor(place / 64).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc_id), {MARKS}) % 64 as int))").alias("bit")).groupBy(
+    words = ids.select(F.floor(place / 64).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc_id), {MARKS}) % 64 as int))").alias("bit")).groupBy(
         "word").agg(F.bit_or("bit").alias("bits")).toArrow()
     out = np.zeros(MARKS // 64, np.int64)
     out[np.asarray(words["word"])] = np.asarray(words["bits"])
@@ -185,9 +188,9 @@ def trie_join(probes: list[np.ndarray], probe_sizes: np.ndarray, stored_sets: li
 
 
 def _join_group(percent: int):
-    """Join one candidate group, or two blocks of it: per set the smallest id that it is linked with here, and its links."""
+    """Join one candidate group, or two blocks of it: per set the smallest owner that it is linked with here, and its links."""
     def run(table: pa.Table) -> pa.Table:
-        ids, sizes, copies = (np.asarray(table[c].combine_chunks()) for c in ("doc_id", "n_shingles", "copies"))
+        ids, sizes, copies = (np.asarray(table[c].combine_chunks()) for c in ("owner", "n_shingles", "copies"))
         sets = [np.asarray(s.values) for s in table["shingles"]]
         block, i, j = np.asarray(table["block"].combine_chunks()), table["i"][0].as_py(), table["j"][0].as_py()
         left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
@@ -204,7 +207,7 @@ def _join_group(percent: int):
                     group[np.isin(group, met)] = met[0]
         root = np.full(len(ids), np.iinfo(np.int64).max)
         np.minimum.at(root, group, ids)
-        return pa.table({"doc_id": ids, "root": root[group], "n_links": n})
+        return pa.table({"owner": ids, "root": root[group], "n_links": n})
     return run
 
 
@@ -215,7 +218,7 @@ def ngram_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     sequence as the one shingle; an empty or null text has none and no links. Reads ``doc_id`` and ``text`` only.
     Returns per row of ``docs``: doc_id, n_shingles, n_links (other rows linked directly, copies included) and
     component_id, the smallest doc_id reachable by links. Rows that repeat a doc_id count as one document for
-    reachability; a row without doc_id gets the component of equal sets, or null.
+    reachability, but each has the links of its own text; a row without doc_id gets the component of equal sets, or null.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sizes = stored(texts.mapInArrow(_sizes(n), "doc_id long, n_shingles long, set_id binary, owner long"), "set-sizes")
@@ -227,19 +230,21 @@ def ngram_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     repeated = lows.repartition("key").mapInArrow(_repeated, "owner long, n long").groupBy("owner").agg(F.sum("n").alias("n"))
     # A linked set finds at least percent / 100 of its shingles in the other, whose size is at least as close.
     needed = F.expr(f"(100 - {percent}) * (({percent} * n_shingles + 99) div 100) div 100 + 1")
+    # A set goes by its owner: one doc_id may stand on rows with different texts.
     likely = stored(sets.join(repeated, "owner").where(F.col("n") >= needed).where("first_id is not null")
-                    .select(F.col("first_id").alias("doc_id"), "set_id", "n_shingles", "copies"), "likely-sets")
+                    .select("owner", F.col("first_id").alias("doc_id"), "set_id", "n_shingles", "copies"), "likely-sets")
 
     ordered = _common_first(texts, likely, n, percent)
     groups = connected_components(_candidates(ordered, percent))
     found = stored(_join_groups(ordered, groups, percent), "joined-sets")
-    component = connected_components(found.select("doc_id", "root"))
-    links = found.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
-
-    per_set = sets.select("set_id", "first_id", "copies").join(
-        component.withColumnRenamed("node", "first_id"), "first_id", "left").join(
-        links.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
-        "set_id", F.coalesce("component", "first_id").alias("component_id"),
+    component = stored(connected_components(found.select("owner", "root")), "linked-sets")
+    members = component.union(component.select("component", "component").distinct()).toDF("owner", "component")
+    lowest = members.join(likely.select("owner", "doc_id"), "owner").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    links = found.groupBy("owner").agg(F.sum("n_links").alias("n_links"))
+
+    per_set = sets.select("set_id", "owner", "first_id", "copies").join(
+        members.join(lowest, "component").select("owner", "component_id"), "owner", "left").join(links, "owner", "left").select(
+        "set_id", F.coalesce("component_id", "first_id").alias("component_id"),
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return sizes.join(per_set, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -247,49 +252,62 @@ def ngram_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
 
 def _common_first(texts: DataFrame, likely: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per likely set: doc_id, n_shingles, copies and the shingles that other likely sets have too, as (sets, shingle), most common first."""
+    """Per likely set: owner, n_shingles, copies and the shingles that other likely sets have too, as (sets, shingle), most common first."""
     # The bitmap spares most texts the exchange; the join then settles which sets are meant.
     marked = texts.where("doc_id is not null").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)).alias("place")).mapInArrow(
         _shingles(n, _marks(likely)), "doc_id long, set_id binary, shingles array<long>")
-    shingles = stored(marked.join(likely.select("doc_id", "set_id"), ["doc_id", "set_id"]).dropDuplicates(["doc_id"])
-                      .select("doc_id", F.explode("shingles").alias("s")), "likely-shingles")
+    shingles = stored(marked.join(likely.select("owner", "doc_id", "set_id"), ["doc_id", "set_id"]).dropDuplicates(["owner"])
+                      .select("owner", F.explode("shingles").alias("s")), "likely-shingles")
     common = shingles.groupBy("s").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    lists = shingles.join(common, "s").groupBy("doc_id").agg(
+    lists = shingles.join(common, "s").groupBy("owner").agg(
         F.sort_array(F.collect_list(F.struct("sets", "s")), asc=False).alias("shared"))
     # At least this share of a linked set is in the other set.
-    return stored(lists.join(likely, "doc_id").where(F.size("shared") * 100 >= percent * F.col("n_shingles"))
-                  .select("doc_id", "n_shingles", "copies", "shared"), "ordered-sets")
+    return stored(lists.join(likely, "owner").where(F.size("shared") * 100 >= percent * F.col("n_shingles"))
+                  .select("owner", "n_shingles", "copies", "shared"), "ordered-sets")
 
 
 def _candidates(ordered: DataFrame, percent: int) -> DataFrame:
     """Links between sets that share one of their rarest shingles: two sets above the threshold always do."""
     lacking = F.expr(f"(100 - {percent}) * n_shingles div 100 + 1 - (n_shingles - size(shared))").cast("int")
     rarest = ordered.where(lacking > 0).select(
-        "doc_id", F.explode(F.slice("shared", -F.least(lacking, F.size("shared")), lacking)).alias("x")).select("doc_id", "x.s")
-    first = rarest.groupBy("s").agg(F.min("doc_id").alias("low"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    return rarest.join(first, "s").where("doc_id <> low").select("doc_id", "low").distinct()
+        "owner", F.explode(F.slice("shared", -F.least(lacking, F.size("shared")), lacking)).alias("x")).select("owner", "x.s")
+    first = rarest.groupBy("s").agg(F.min("owner").alias("low"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    return rarest.join(first, "s").where("owner <> low").select("owner", "low").distinct()
 
 
 def _join_groups(ordered: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Trie joins of all candidate groups: (doc_id, root, n_links), a row for each set and pair of blocks."""
-    members = ordered.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        F.coalesce("component", "doc_id").alias("group"), "doc_id", "n_shingles", "copies", F.col("shared.s").alias("shingles"))
+    """Trie joins of all candidate groups: (owner, root, n_links), a row for each set and pair of blocks."""
+    members = ordered.join(groups.withColumnRenamed("node", "owner"), "owner", "left").select(
+        F.coalesce("component", "owner").alias("group"), "owner", "n_shingles", "copies", F.col("shared.s").alias("shingles"))
     blocks = members.groupBy("group").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select(
         "group", F.ceil(F.col("size") / BLOCK).alias("blocks"))
-    dealt = members.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")).withColumn(
+    dealt = members.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("owner"), "blocks")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return dealt.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).groupBy("group", "i", "j").applyInArrow(
-        _join_group(percent), "doc_id long, root long, n_links long")
+        _join_group(percent), "owner long, root long, n_links long")
 
 
 def without_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group: the one with the smallest doc_id. Of rows with equal doc_id and text one stays.
 
-    All columns stay as they are.
+    All columns stay as they are. Where a doc_id stands on different texts, its rows go only if each has a smaller one in its
+    group; rows without doc_id all stay. Texts are exchanged only for ids that leave or are repeated.
     """
-    dropped = ngram_groups(docs, n, percent).where("doc_id <> component_id").select("doc_id").distinct()
-    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.struct("*").alias("document"))
-    return whole.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text_hash"]).select("document.*")
+    ids = stored(ngram_groups(docs, n, percent).where("doc_id is not null").groupBy("doc_id").agg(
+        (F.max("component_id") < F.col("doc_id")).alias("leaves"), F.count(F.lit(1)).alias("rows")).where("leaves or rows > 1"), "leaving-ids")
+    marks = np.packbits(_marks(ids))
+
+    @F.pandas_udf("boolean")
+    def is_marked(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((marks[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool))
+
+    rows = packed(docs).withColumn("doc_id", F.col("row.doc_id").cast("long"))
+    placed = rows.withColumn("marked", F.col("doc_id").isNotNull() & is_marked(F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))))
+    asked = placed.where("marked").join(ids, "doc_id", "left").where("leaves is null or not leaves")
+    once = asked.where("rows > 1").withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"])
+    parts = [placed.where("not marked"), asked.where("rows is null"), once]
+    return unpacked(reduce(DataFrame.union, [part.select("text", "row") for part in parts]), docs.columns)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,15 @@ def test_one_document_of_each_group_stays(documents, words):
     assert without_near_copies(docs.limit(0)).count() == 0
 
 
+def test_one_id_on_different_texts(documents, words):
+    base, other = words(1, 100), words(2, 90)
+    docs = documents([base, edited(base, 50), other, other, edited(other, 9), words(3, 70)], [1, 2, 2, 2, 5, 2])
+    got = sorted((r.doc_id, r.n_shingles, r.n_links, r.component_id) for r in ngram_groups(docs).collect())
+    assert got == [(1, 96, 1, 1), (2, 66, 0, 2), (2, 86, 2, 2), (2, 86, 2, 2), (2, 96, 1, 1), (5, 86, 2, 2)]
+    assert sorted((r.doc_id, r.text) for r in without_near_copies(docs).collect()) == sorted(
+        [(1, base), (2, edited(base, 50)), (2, other), (2, words(3, 70))])
+
+
 def test_passages_are_found_with_their_ends_and_cut_after_the_first(documents, words):
     shared = words(5, 60)
     fuzzy = edited(shared, 30)
