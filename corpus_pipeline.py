@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifeboat.llm import decontaminate, language_id, ngram_join, sentencepiece_codec, substring_dedup
+from lifeboat.llm.rows import packed, unpacked
 from lifeboat.session import stored
 
 #: A text with less in common than this with every language's profile is in none of them.
@@ -20,9 +21,9 @@ MIN_LANGUAGE_SCORE = 0.2
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those in no language that the corpus is labelled with."""
     profiles = language_id.fit_profiles(docs.select("text", "lang"))
-    whole = docs.select("text", F.struct("*").alias("document"))
-    return language_id.identify(whole, profiles).where(
-        (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE)).select("document.*")
+    known = language_id.identify(packed(docs), profiles).where(
+        (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE))
+    return unpacked(known, docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
