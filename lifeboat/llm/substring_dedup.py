@@ -1,8 +1,8 @@
 """Passages that documents repeat from earlier ones, word for word or with small changes.
 
 1. Seeds: of every 8 consecutive 8-word runs the one with the lowest hash. Two documents that share 15 words in
-   a row share a seed there, as they do in any 60-word passage with up to 3 changed words. Each seed is joined with its first occurrence only, so a passage in many documents
-   gives one match per document and not one per pair.
+   a row share a seed there, as they do in any 60-word passage with up to 3 changed words. Each seed is joined with its
+   first occurrence only, so a passage in many documents gives one match per document and not one per pair.
 2. Chaining: the matches of a document with a source are chained in order. A chain gains by each seed and pays for
    the words it skips on both sides; a Fenwick tree holds the best chain that ends before each place of the source.
 3. Alignment: the words around and between a chain's seeds are compared, which sets the ends of its passages and
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lifeboat.llm.rows import packed
 from lifeboat.llm.words import find_words, runs_of, text_slices
 from lifeboat.session import stored
 
@@ -32,6 +33,8 @@ GAP_COST = 0.1
 MARGIN = 64
 #: A passage ends where so many changes bring no gain.
 CHANGES = 8
+#: Of a seed's places in so many words of a text, the first stands for all: alignment looks further than that.
+REPEAT = 48
 
 
 def _rolling(values: np.ndarray, best: np.ufunc) -> np.ndarray:
@@ -43,6 +46,16 @@ def _rolling(values: np.ndarray, best: np.ufunc) -> np.ndarray:
     return values
 
 
+def _apart(places: np.ndarray, seeds: np.ndarray, text_of: np.ndarray) -> np.ndarray:
+    """The ascending places without those that have their seed's first place in the same REPEAT words before them."""
+    order = np.lexsort((places, seeds, text_of))
+    p, new = places[order], np.ones(len(places), bool)
+    new[1:] = (seeds[order][1:] != seeds[order][:-1]) | (text_of[order][1:] != text_of[order][:-1])
+    stretch = (p - p[np.maximum.accumulate(np.where(new, np.arange(len(p)), 0))]) // REPEAT
+    new[1:] |= stretch[1:] != stretch[:-1]
+    return np.sort(p[new])
+
+
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(seed, doc_id, place) for each seed; a place is a word's number in its text."""
     none = np.iinfo(np.uint64).max
@@ -53,6 +66,7 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             runs[text_of[: len(runs)] != text_of[SEED_WORDS - 1 :]] = none
             # A run is the lowest of some window if the highest of its windows' lows is itself.
             chosen = np.flatnonzero((_rolling(_rolling(runs, np.minimum)[::-1], np.maximum)[::-1] == runs) & (runs != none))
+            chosen = _apart(chosen, runs[chosen], text_of[chosen])
             yield pa.RecordBatch.from_arrays([
                 pa.array(runs[chosen].view(np.int64)), batch.column(0)[a:b].take(pa.array(text_of[chosen])),
                 pa.array((chosen - words.splits[text_of[chosen]]).astype(np.int32))], names=["seed", "doc_id", "place"])
@@ -296,15 +310,24 @@ def _exact_repeats(texts: DataFrame, shared: DataFrame, passages: DataFrame, min
         F.array_sort(F.collect_set("place")).alias("places")).mapInArrow(_join_runs(min_words), passages.schema)
 
 
+def _ambiguous(texts: DataFrame) -> DataFrame:
+    """The doc_ids that stand on different texts, each with the lowest hash of its texts. Usually there are none."""
+    text = F.xxhash64("text")
+    return stored(texts.groupBy("doc_id").agg(F.min(text).alias("text_hash"), F.max(text).alias("last")).where("text_hash < last").select(
+        "doc_id", "text_hash"), "ambiguous-ids")
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50, min_agreement: float = 0.8) -> DataFrame:
     """Passages of at least ``min_words`` words that a document shares with one of a lower doc_id.
 
     Words are runs of bytes other than white space, A-Z as a-z. Returns doc_id, source_id, start and stop (word numbers,
     stop excluded), source_start, source_stop and same (agreeing words, at least ``min_agreement`` of the longer side).
     A passage in many documents is listed once for each but the first; one within a single document is not listed.
-    Null and short texts have no passages; a row without doc_id takes no part. Reads doc_id and text only.
+    Null and short texts have no passages; a row without doc_id takes no part, and of different texts with one doc_id only
+    that with the lowest hash does. Reads doc_id and text only.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
+    texts = texts.join(_ambiguous(texts), "doc_id", "left").where("text_hash is null or xxhash64(text) = text_hash").select("doc_id", "text")
     seeds = texts.mapInArrow(_seeds, "seed long, doc_id long, place int")
     first = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
     shared = stored(seeds.join(first, "seed").select("doc_id", "place", "first"), "shared-seeds")
@@ -348,8 +371,10 @@ def without_repeats(docs: DataFrame, min_words: int = 50, min_agreement: float =
     A document that is nothing but such passages goes. All columns stay; ``n_chars``, where there is one, follows the text.
     """
     cuts = repeated_passages(docs, min_words, min_agreement).groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("cuts"))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text")
-    joined = rows.join(cuts, "doc_id", "left").select("row", "text", "cuts")
+    rows = packed(docs).withColumn("doc_id", F.col("row.doc_id").cast("long"))
+    cuts = cuts.join(_ambiguous(rows.select("doc_id", F.col("text").cast("string").alias("text"))), "doc_id", "left")
+    own = F.when(F.col("text_hash").isNull() | (F.xxhash64("text") == F.col("text_hash")), F.col("cuts"))
+    joined = rows.join(cuts, "doc_id", "left").select("row", "text", own.alias("cuts"))
     out = joined.mapInArrow(_remove, T.StructType([joined.schema["row"], joined.schema["text"], T.StructField("left", T.BooleanType())])).where("left")
     length = F.when(F.col("row.n_chars").isNotNull(), F.length("text")).cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None
     return out.select(*[F.col("text") if c == "text" else length.alias(c) if c == "n_chars" else F.col(f"row.`{c}`") for c in docs.columns])

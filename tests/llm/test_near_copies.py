@@ -99,6 +99,17 @@ def test_exact_repeats_are_found_though_their_parts_occur_earlier(documents, wor
     assert all(c >= set(range(9, 69)) for c in covered.values())
 
 
+def test_one_id_on_different_texts_and_endless_repetition(documents, words):
+    shared, loop = words(5, 60), "one two three " * 400
+    texts = [words(10, 90) + " " + shared, shared + " " + words(11, 50), words(12, 90), loop, words(13, 20) + " " + loop]
+    docs = documents(texts, [1, 2, 2, 3, 4])
+    found = {r.doc_id: r for r in repeated_passages(docs).collect() if r.doc_id == 2}
+    left = sorted(r.text for r in without_repeats(docs).where("doc_id = 2").collect())
+    # Only one of the two texts with id 2 takes part; the other stays whole either way.
+    assert left == sorted([words(11, 50) if found else texts[1], words(12, 90)])
+    assert [r.text for r in without_repeats(docs).where("doc_id = 4").collect()] == [words(13, 20) + " "]
+
+
 def test_benchmark_runs_and_near_matches(spark, documents, words):
     item = words(20, 14)
     benchmark = spark.createDataFrame([(1, item), (10, "Two, words!"), (2, None), (3, "..."), (1, item)], "item_id long, text string")
