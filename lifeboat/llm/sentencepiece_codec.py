@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from contextlib import contextmanager
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 #: Remembered segments of a task; beyond that it starts anew.
 REMEMBERED = 600_000
+#: A worker lets its codec go when no task has used it for so long.
+IDLE_SECONDS = 5.0
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -172,33 +175,58 @@ class Codec(dict):
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
-@lru_cache(maxsize=1)
-def shared_codec(model: bytes) -> Codec:
-    """One codec for all tasks of a Python worker: later ones find the segments of earlier ones."""
-    return Codec(model)
+class _Shared:
+    """The codec of a Python worker, and the timer that lets it go."""
+
+    codec: Codec | None = None
+    model = b""
+    timer: Timer | None = None
+
+    @classmethod
+    def release(cls) -> None:
+        cls.codec = None
+
+
+@contextmanager
+def shared_codec(model: bytes) -> Iterator[Codec]:
+    """One codec for all tasks of a Python worker: later ones find the segments of earlier ones.
+
+    Workers outlive a job, so a codec that no task has used for IDLE_SECONDS is let go.
+    """
+    if _Shared.timer:
+        _Shared.timer.cancel()
+    codec = _Shared.codec if _Shared.model == model else None
+    codec = codec if codec is not None else Codec(model)
+    _Shared.codec, _Shared.model = codec, model
+    try:
+        yield codec
+    finally:
+        _Shared.timer = Timer(IDLE_SECONDS, _Shared.release)
+        _Shared.timer.daemon = True
+        _Shared.timer.start()
 
 
 def _encode(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = shared_codec(model)
-        for batch in batches:
-            texts = batch.column("text")
-            for a in range(0, len(texts), 500):
-                some = texts[a : a + 500].to_pylist()
-                ids = [None if t is None else codec.encode(t) for t in some]
-                same = [None if t is None else codec.decode(i) == t for t, i in zip(some, ids)]
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.slice(a, 500).columns, pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_())],
-                    names=[*batch.schema.names, "ids", "round_trip"])
+        with shared_codec(model) as codec:
+            for batch in batches:
+                texts = batch.column("text")
+                for a in range(0, len(texts), 500):
+                    some = texts[a : a + 500].to_pylist()
+                    ids = [None if t is None else codec.encode(t) for t in some]
+                    same = [None if t is None else codec.decode(i) == t for t, i in zip(some, ids)]
+                    yield pa.RecordBatch.from_arrays(
+                        [*batch.slice(a, 500).columns, pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_())],
+                        names=[*batch.schema.names, "ids", "round_trip"])
     return run
 
 
 def _decode(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = shared_codec(model)
-        for batch in batches:
-            texts = [None if i is None else codec.decode(np.array(i, np.int32)) for i in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
+        with shared_codec(model) as codec:
+            for batch in batches:
+                texts = [None if i is None else codec.decode(np.array(i, np.int32)) for i in batch.column("ids").to_pylist()]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
     return run
 
 
