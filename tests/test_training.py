@@ -12,6 +12,7 @@ from lifeboat.operators import metrics as MX
 from lifeboat.operators.model_store import ModelStore, NoPublishedVersion
 from lifeboat.plans import features as FT
 from lifeboat.plans import training as TRN
+from lifeboat.session import job_folder
 
 
 @pytest.fixture(scope="module")
@@ -114,3 +115,11 @@ def test_tpe_search_runs(spark, split):
     assert [t.trial for t in trials] == [0, 1, 2]
     assert len({t.params for t in trials}) == 3
     assert best.roc_auc == max(t.roc_auc for t in trials)
+
+
+def test_workflow_profiles_the_features_it_trains_on(spark, sf0001, tmp_path):
+    gate = TRN.run_training_workflow(spark, sf0001, trials=1, root=str(tmp_path))
+    assert gate.count() == 5
+    path = job_folder(spark, "tables", "features_dev")
+    assert spark.read.parquet(path + "_row_count").first().n_rows == spark.read.parquet(path).count()
+    assert spark.read.parquet(path + "_summary").count() == 22 and spark.read.parquet(path + "_label_correlation").count() == 21
