@@ -40,11 +40,12 @@ def _log_share(logits: np.ndarray, own: np.ndarray) -> np.ndarray:
 
 
 def _error(logits: np.ndarray, own: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Gradient of the weighted log-loss by the logits."""
-    p = np.exp(logits - logits.max(1, keepdims=True))
-    p /= p.sum(1, keepdims=True)
-    p[np.arange(len(own)), own] -= 1
-    return p * weight[:, None]
+    """Gradient of the weighted log-loss by the logits. Overwrites the logits."""
+    logits -= logits.max(1, keepdims=True)
+    np.exp(logits, out=logits)
+    logits *= (weight / logits.sum(1))[:, None]
+    logits[np.arange(len(own)), own] -= weight
+    return logits
 
 
 class Attention:

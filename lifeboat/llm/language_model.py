@@ -3,9 +3,9 @@
 The model is a causal self-attention network over the most frequent subwords (``attention.py``). For a rare subword
 the network gives the probability of any rare one, and counts over the whole training corpus its share of them.
 
-The network learns from every training text. The windows of all texts are dealt at random into rounds and written once.
-In a round several tasks learn from their share of its windows, each from the same weights, and the next round starts
-from the mean of what they learnt. The number of rounds follows the number of windows.
+The network learns from every training text. The windows of all texts are dealt at random into a few rounds and written
+once. In a round every task learns from its share of the windows, each from the same weights, and the next round starts
+from the mean of what they learnt. A larger corpus has more tasks in a round, not more rounds.
 
 Word counts stay distributed. The most frequent words, a fixed number, go to every task; the others are looked up
 by a join on the few that each document has.
@@ -31,9 +31,10 @@ from lifeboat.llm.sentencepiece_codec import read_model
 from lifeboat.llm.words import Words, find_words, text_slices
 from lifeboat.session import run_folder, stored
 
-#: Windows that the network learns from in a round, in a task of a round and in a step of a task.
-ROUND_WINDOWS, TASK_WINDOWS, STEP_WINDOWS = 65_536, 8_192, 384
-#: Steps that a task takes at least, over all rounds: a small corpus is gone through several times.
+ROUNDS = 8
+#: Windows that a task of a round has at least, those that it holds and mixes at a time, and those of one step.
+TASK_WINDOWS, MIXED_WINDOWS, STEP_WINDOWS = 24_576, 8 * 24_576, 384
+#: Steps at least for a corpus too small for several rounds: it is gone through more than once.
 LEAST_STEPS = 500
 RATE = 0.02
 SEED = 3
@@ -97,8 +98,8 @@ def _count_subwords(model: bytes):
     return run
 
 
-def _deal_windows(tokenizer: bytes, number: np.ndarray, end: int, rounds: int, tasks: int):
-    """(round, task, windows): each window has its numbers, how many inputs lie before the text and how many subwords it scores."""
+def _deal_windows(tokenizer: bytes, number: np.ndarray, end: int, rounds: int):
+    """(round, windows): each window has its numbers, how many inputs lie before the text and how many subwords it scores."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=tokenizer)
         rng = np.random.default_rng([SEED, TaskContext.get().partitionId()])
@@ -107,33 +108,44 @@ def _deal_windows(tokenizer: bytes, number: np.ndarray, end: int, rounds: int, t
                 stream, sizes = _subwords(find_words(batch.column(0)[a:b]), processor, end)
                 _, first, before, scored = windows(np.cumsum(sizes) - sizes, sizes)
                 inputs, targets = gather(number[np.concatenate([[end], stream])].astype(np.uint16), first)
-                dealt = rng.integers(0, rounds * tasks, len(first))
+                dealt = rng.integers(0, rounds, len(first))
                 order = np.argsort(dealt, kind="stable")
                 rows = np.column_stack([inputs, targets[:, -1], before, scored]).astype(np.uint16)[order]
                 place, at = np.unique(dealt[order], return_index=True)
                 offsets = (np.append(at, len(rows)) * rows.shape[1] * rows.itemsize).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array((place // tasks).astype(np.int32)), pa.array((place % tasks).astype(np.int32)),
-                    pa.Array.from_buffers(pa.binary(), len(place), [None, pa.py_buffer(offsets), pa.py_buffer(rows)])], names=["round", "task", "windows"])
+                    pa.array(place.astype(np.int32)),
+                    pa.Array.from_buffers(pa.binary(), len(place), [None, pa.py_buffer(offsets), pa.py_buffer(rows)])], names=["round", "windows"])
     return run
 
 
-def _learn(state: np.ndarray, done: float, rounds: int):
+def _mixed(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """All windows in random order, about MIXED_WINDOWS at a time."""
+    rng, held, n = np.random.default_rng(SEED), [], 0
+    for row in chain.from_iterable(b.column(0) for b in batches):
+        held.append(np.frombuffer(row.as_buffer(), np.uint16).reshape(-1, CONTEXT + 3))
+        n += len(held[-1])
+        if n >= MIXED_WINDOWS:
+            yield rng.permutation(np.concatenate(held))
+            held, n = [], 0
+    if n:
+        yield rng.permutation(np.concatenate(held))
+
+
+def _learn(state: np.ndarray, done: int, rounds: int, least_steps: int):
     """What a task has learnt from its windows, times their number; and that number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw = b"".join(chain.from_iterable(b.column(0).to_pylist() for b in batches))
-        if not raw:
-            return
-        all_ = np.frombuffer(raw, np.uint16).reshape(-1, CONTEXT + 3).astype(np.int32)
-        all_ = np.random.default_rng(SEED).permutation(all_)
-        adam = Adam(Attention())
+        adam, n = Adam(Attention()), 0
         adam.state[:] = state
-        steps = max(-(-len(all_) // STEP_WINDOWS), -(-LEAST_STEPS // rounds))
-        for i in range(steps):
-            x = all_[np.arange(i * STEP_WINDOWS, i * STEP_WINDOWS + min(STEP_WINDOWS, len(all_))) % len(all_)]
-            adam.learn(x[:, :CONTEXT], x[:, -2], x[:, CONTEXT - STRIDE + 1 : CONTEXT + 1], np.arange(STRIDE) < x[:, -1:],
-                       RATE * (1 - (done + (i + 1) / (steps + 1)) / rounds))
-        yield pa.RecordBatch.from_arrays([pa.array([(adam.state * np.float32(len(all_))).tobytes()], pa.binary()), pa.array([len(all_)])], names=["state", "n"])
+        for mixed in _mixed(batches):
+            n += len(mixed)
+            steps = max(-(-len(mixed) // STEP_WINDOWS), least_steps)
+            for i in range(steps):
+                x = mixed[np.arange(i * STEP_WINDOWS, i * STEP_WINDOWS + min(STEP_WINDOWS, len(mixed))) % len(mixed)].astype(np.int32)
+                adam.learn(x[:, :CONTEXT], x[:, -2], x[:, CONTEXT - STRIDE + 1 : CONTEXT + 1], np.arange(STRIDE) < x[:, -1:],
+                           RATE * (1 - (done + (i + 1) / (steps + 1)) / rounds))
+        if n:
+            yield pa.RecordBatch.from_arrays([pa.array([(adam.state * np.float32(n)).tobytes()], pa.binary()), pa.array([n])], names=["state", "n"])
     return run
 
 
@@ -148,16 +160,17 @@ def _add_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train_network(network: Attention, texts: DataFrame, n_subwords: float, tokenizer: bytes, number: np.ndarray, end: int) -> None:
     """Let the network learn from every window of ``texts`` (text), which have about ``n_subwords``."""
-    spark, adam = texts.sparkSession, Adam(network)
-    rounds = max(1, round(n_subwords / STRIDE / ROUND_WINDOWS))
-    tasks = ROUND_WINDOWS // TASK_WINDOWS if rounds > 1 else 1
-    folder = run_folder(spark, "training-windows")
-    texts.mapInArrow(_deal_windows(tokenizer, number, end, rounds, tasks), "round int, task int, windows binary").repartition(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), "round", "task").select("round", "windows").write.partitionBy("round").parquet(folder)
+    spark, adam, n_windows = texts.sparkSession, Adam(network), n_subwords / STRIDE
+    rounds = ROUNDS if n_windows > ROUNDS * TASK_WINDOWS else 1
+    tasks = max(1, int(n_windows / rounds / TASK_WINDOWS)) if rounds > 1 else 1
+    least_steps = LEAST_STEPS if rounds == 1 else 1
+    folder, columns = run_folder(spark, "training-windows"), "state binary, n long"
+    texts.mapInArrow(_deal_windows(tokenizer, number, end, rounds), "round int, windows binary").write.partitionBy("round").parquet(folder)
     for i in range(rounds):
-        part = spark.read.schema("windows binary").parquet(os.path.join(folder, f"round={i}"))
-        (sums,) = part.mapInArrow(_learn(adam.state, i, rounds), "state binary, n long").repartition(1).mapInArrow(
-            _add_states, "state binary, n long").collect()
+        part = spark.read.schema("windows binary").parquet(os.path.join(folder, f"round={i}")).coalesce(tasks)
+        learnt = part.mapInArrow(_learn(adam.state, i, rounds, least_steps), columns)
+        # Two levels of sums: no task adds up more than about the root of the number of states.
+        (sums,) = learnt.repartition(round(tasks**0.5)).mapInArrow(_add_states, columns).repartition(1).mapInArrow(_add_states, columns).collect()
         adam.state[:] = np.frombuffer(sums.state, np.float32) / np.float32(sums.n)
 
 
