@@ -54,6 +54,34 @@ def test_forest_quality_determinism_and_tree_average(spark, split):
     assert both.where(F.abs(F.col("mean") - F.col("probability")) > 1e-9).count() == 0
 
 
+def test_large_training_sets_are_grouped_without_losing_a_row(spark, split):
+    train, holdout = split.where("split = 'train'"), split.where("split = 'holdout'")
+    n = train.count()
+    # Every row eight times, with new ids: the groups stay the same, so only their weights grow.
+    often = train.crossJoin(spark.range(8).withColumnRenamed("id", "copy")).withColumn(R.ID, F.col(R.ID) * 8 + F.col("copy"))
+    one, many = (FO.prepare(rows, R.FEATURE_COLUMNS, R.LABEL, R.ID, grouped_above=n // 2) for rows in (train, often))
+    weights = {r[R.LABEL]: r.n for r in many.data.groupBy(R.LABEL).agg(F.sum(many.weight).alias("n")).collect()}
+    assert weights == pytest.approx({r[R.LABEL]: r["count"] for r in often.groupBy(R.LABEL).count().collect()})
+    assert many.data.agg(F.max(many.weight)).first()[0] <= -(-8 * n // (n // 2))
+    assert one.data.count() < n and many.data.count() < 1.2 * n
+    # The model takes the features as they are, and is as good as one of single rows.
+    params = FO.ForestParams(20, 5, 5)
+    grouped = FO.predict(FO.fit_prepared(many, R.LABEL, params), holdout, [R.ID, R.LABEL])
+    single = FO.predict(FO.fit(train, R.FEATURE_COLUMNS, R.LABEL, params, R.ID), holdout, [R.ID, R.LABEL])
+    assert grouped.count() == holdout.count()
+    assert MX.roc_auc(grouped).first()["roc_auc"] == pytest.approx(MX.roc_auc(single).first()["roc_auc"], abs=0.02)
+
+
+def test_statistics_of_a_fit_do_not_grow_with_shuffle_partitions(spark, split):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        rows = FO.prepare(split, R.FEATURE_COLUMNS, R.LABEL, R.ID)
+        assert rows.data.rdd.getNumPartitions() <= max(8, spark.sparkContext.defaultParallelism)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_search_keeps_earliest_best(spark, split):
     train, holdout = split.where("split = 'train'"), split.where("split = 'holdout'")
     grid = {"n_estimators": [10], "max_depth": [3], "min_samples_split": [2, 5]}
