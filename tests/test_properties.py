@@ -5,6 +5,7 @@ import math
 import numpy as np
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lifeboat.operators import impute, profile
 from lifeboat.operators import metrics as MX
@@ -39,6 +40,19 @@ def test_auc_example_and_small_buckets(spark):
     assert MX.roc_auc(df).first()["roc_auc"] == 0.875
 
 
+def test_auc_computes_every_score_once(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(i):
+        scored.add(1)
+        return i % 97 / 97
+
+    df = spark.range(500).select((F.col("id") % 2).alias("label"), score("id").alias("probability"))
+    assert 0 < MX.roc_auc(df).first()["roc_auc"] < 1
+    assert scored.value == 500
+
+
 def test_published_confusion_matrix_metrics(spark):
     # Confusion counts TP 51, FP 13, FN 18, TN 97, built as rows for the test.
     rows = [(1, 1)] * 51 + [(0, 1)] * 13 + [(1, 0)] * 18 + [(0, 0)] * 97
