@@ -51,6 +51,8 @@ def test_auc_computes_every_score_once(spark):
     df = spark.range(500).select((F.col("id") % 2).alias("label"), score("id").alias("probability"))
     assert 0 < MX.roc_auc(df).first()["roc_auc"] < 1
     assert scored.value == 500
+    report = {r.metric: r.value for r in MX.metric_report(df.withColumn("prediction", F.lit(1))).collect()}
+    assert scored.value == 1000 and report["accuracy"] == 0.5 and report["recall"] == 1.0
 
 
 def test_published_confusion_matrix_metrics(spark):
