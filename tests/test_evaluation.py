@@ -54,6 +54,14 @@ def test_importance_of_used_unused_and_constant_features(spark):
     assert abs(drop["same"]) < 1e-9 and abs(drop["noise"]) < 1e-9 and drop["x"] > 0.3 and first[0].baseline_auc == 1.0
 
 
+def test_importance_scores_only_rows_whose_value_changes(spark, monkeypatch):
+    rows = spark.range(600).select("id", (F.col("id") % 10).alias("x"), F.lit(3).alias("same"), (F.col("id") % 10 > 6).cast("int").alias("y"))
+    model, sizes, predict = FO.fit(rows, ["x", "same"], "y", FO.ForestParams(5, 3), "id"), [], FO.predict
+    monkeypatch.setattr(FO, "predict", lambda model, df, keep: sizes.append(df.count()) or predict(model, df, keep))
+    assert FO.permutation_importance(model, rows, ["x", "same"], "y", "id", repeats=1).count() == 2
+    assert 600 < sum(sizes) < 1_200
+
+
 def test_only_a_better_version_takes_champion(spark, sf0001, tmp_path):
     root, table = str(tmp_path), FT.written_features(spark, sf0001)
     store = TRN.store(spark, root)
