@@ -82,6 +82,19 @@ def test_statistics_of_a_fit_do_not_grow_with_shuffle_partitions(spark, split):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_trials_score_equal_holdout_rows_once(spark, split, monkeypatch):
+    train, holdout = split.where("split = 'train'"), split.where("split = 'holdout'")
+    often = holdout.crossJoin(spark.range(4).withColumnRenamed("id", "copy")).drop("copy")
+    sizes, predict = [], FO.predict
+    monkeypatch.setattr(FO, "predict", lambda model, df, keep: sizes.append(df.count()) or predict(model, df, keep))
+    monkeypatch.setattr(FO.prepare, "__defaults__", (None, FO.MAX_BINS, 500, None))
+    with FO.trial_runner(train, often, R.FEATURE_COLUMNS, R.LABEL, R.ID) as run:
+        trial = run((3, FO.ForestParams(5, 4)))
+    assert trial.trial == 3 and len(trial.model.stages) == 3 and sizes[0] <= holdout.count()
+    # The AUC is that of all rows, scored one by one.
+    assert trial.roc_auc == MX.roc_auc(predict(trial.model, often, [R.LABEL])).first()["roc_auc"]
+
+
 def test_search_keeps_earliest_best(spark, split):
     train, holdout = split.where("split = 'train'"), split.where("split = 'holdout'")
     grid = {"n_estimators": [10], "max_depth": [3], "min_samples_split": [2, 5]}
