@@ -3,11 +3,14 @@
 import datetime as dt
 
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from lifeboat.functions import columns as C
 from lifeboat.functions import recipe as R
 from lifeboat.operators import forest as FO
 from lifeboat.operators import registry as REG
+from lifeboat.session import CLEANUP_CONF, stored
+from lifeboat.sources.tables import write_table
 
 
 def test_edge_values(spark):
@@ -67,3 +70,16 @@ def test_version_precedence(spark):
     assert REG.resolve_versions(v2, a2).first()[1:3] == (3, "latest")
     v3, a3 = _registry(spark, [9, 10], [])
     assert REG.latest_versions(v3).first().version == 10
+
+
+def shuffle_files(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {name for name in blocks.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+
+
+def test_written_tables_leave_no_shuffle_files(spark, tmp_path):
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    before, setting = shuffle_files(spark), spark.conf.get(CLEANUP_CONF)
+    tables = [write_table(counts, str(tmp_path / "written")), stored(counts, "counts")]
+    assert shuffle_files(spark) <= before and spark.conf.get(CLEANUP_CONF) == setting
+    assert all(t.agg(F.sum("count")).first()[0] == 1000 for t in tables)
