@@ -10,7 +10,7 @@ from lifeboat.functions import recipe as R
 from lifeboat.operators import forest as FO
 from lifeboat.operators import registry as REG
 from lifeboat.session import CLEANUP_CONF, stored
-from lifeboat.sources.tables import write_table
+from lifeboat.sources.tables import land_table, write_table
 
 
 def test_edge_values(spark):
@@ -80,6 +80,7 @@ def shuffle_files(spark):
 def test_written_tables_leave_no_shuffle_files(spark, tmp_path):
     counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
     before, setting = shuffle_files(spark), spark.conf.get(CLEANUP_CONF)
-    tables = [write_table(counts, str(tmp_path / "written")), stored(counts, "counts")]
+    tables = [write_table(counts, str(tmp_path / "written")), stored(counts, "counts"),
+              land_table(counts, "released", "counts", str(tmp_path / "landed"), schema_location=str(tmp_path / "schema"))]
     assert shuffle_files(spark) <= before and spark.conf.get(CLEANUP_CONF) == setting
     assert all(t.agg(F.sum("count")).first()[0] == 1000 for t in tables)
