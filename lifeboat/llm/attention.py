@@ -8,14 +8,16 @@ where the text has them. Windows of many texts form one batch; a mask hides late
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 
 CONTEXT, STRIDE = 32, 16
 WIDTH, HIDDEN = 16, 32
 GROUP = 64
-_LATER = np.arange(CONTEXT)[None, :] > np.arange(CONTEXT - STRIDE, CONTEXT)[:, None]
+#: Windows whose attention fits a core's cache.
+BLOCK = 64
+#: Added to the scores of each place: hides the inputs after it.
+_LATER = np.where(np.arange(CONTEXT)[None, :] > np.arange(CONTEXT - STRIDE, CONTEXT)[:, None], -np.inf, 0).astype(np.float32)
+_ONES = np.ones((CONTEXT, 1), np.float32)
 
 
 def windows(begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -32,22 +34,34 @@ def windows(begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _log_share(logits: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """Log of each row's softmax at its own column. Overwrites the logits."""
-    logits -= logits.max(1, keepdims=True)
-    picked = logits[np.arange(len(own)), own]
+    """Log of each column's softmax at its own row. Overwrites the logits."""
+    logits -= logits.max(0)
+    picked = logits[own, np.arange(len(own))]
     np.exp(logits, out=logits)
-    return picked - np.log(logits.sum(1))
+    return picked - np.log(logits.sum(0))
 
 
 def _error(logits: np.ndarray, own: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Gradient of the weighted log-loss by the logits. Overwrites the logits."""
-    logits -= logits.max(1, keepdims=True)
+    logits -= logits.max(0)
     np.exp(logits, out=logits)
-    logits *= (weight / logits.sum(1))[:, None]
-    logits[np.arange(len(own)), own] -= weight
+    logits *= weight / logits.sum(0)
+    logits[own, np.arange(len(own))] -= weight
     return logits
 
 
+def _times(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``x @ weights`` as one product instead of one for each window."""
+    return (x.reshape(-1, x.shape[-1]) @ weights).reshape(*x.shape[:-1], -1)
+
+
+def _logits(weights: np.ndarray, bias: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """One column for each column of ``y``: sums over a softmax's choices then run along whole rows, which is much faster."""
+    out = weights.T @ y
+    out += bias[:, None]
+    return out
+
+
 class Attention:
     """Numbers from 0 to groups * GROUP - 1 are subwords by frequency; the next one stands for all others."""
 
@@ -61,34 +75,41 @@ class Attention:
 
     def _forward(self, inputs: np.ndarray, before: np.ndarray) -> dict[str, np.ndarray]:
         w = self.w
-        x = w["embed"][inputs] + w["place"]
-        own = x[:, CONTEXT - STRIDE :]
-        q, k, v = own @ w["query"], x @ w["key"], x @ w["value"]
-        score = q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5)
-        score[:, _LATER] = -np.inf
+        x = w["embed"].take(inputs, 0)
+        x += w["place"]
+        own = np.ascontiguousarray(x[:, CONTEXT - STRIDE :])
+        q, k, v = _times(own, w["query"] * np.float32(WIDTH**-0.5)), _times(x, w["key"]), _times(x, w["value"])
+        score = q @ k.transpose(0, 2, 1)
+        score += _LATER
         score[before > 0, :, : CONTEXT - STRIDE] = -np.inf
         score -= score.max(2, keepdims=True)
         np.exp(score, out=score)
-        score /= score.sum(2, keepdims=True)
-        z = own + score @ v
-        h = np.maximum(z @ w["up"], 0)
-        y = z + h @ w["down"]
-        return {"x": x, "q": q, "k": k, "v": v, "a": score, "z": z, "h": h, "y": y.reshape(-1, WIDTH)}
-
-    def _members(self, targets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """The groups of the targets, each with its targets' places."""
-        order = np.argsort((targets // GROUP).astype(np.int16), kind="stable")
-        cuts = np.searchsorted((targets // GROUP)[order], np.arange(len(self.w["member"]) + 1))
-        for g, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-            if a < b:
-                yield g, order[a:b]
+        score /= _times(score, _ONES)
+        z = score @ v
+        z += own
+        h = _times(z, w["up"])
+        np.maximum(h, 0, out=h)
+        y = _times(h, w["down"])
+        y += z
+        return {"x": x, "own": own, "q": q, "k": k, "v": v, "a": score, "z": z, "h": h, "y": np.ascontiguousarray(y.reshape(-1, WIDTH).T)}
+
+    def _members(self, targets: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+        """The targets' places ordered by group, and each group's part of them."""
+        group = (targets // GROUP).astype(np.int16)
+        order = np.argsort(group, kind="stable")
+        cuts = np.searchsorted(group[order], np.arange(len(self.w["member"]) + 1)).tolist()
+        return order[: cuts[-1]], [(g, slice(a, b)) for g, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
 
     def log_probs(self, inputs: np.ndarray, before: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log-probability of each target."""
-        w, y, t = self.w, self._forward(inputs, before)["y"], targets.ravel()
-        out = _log_share(y @ w["group"] + w["group_bias"], t // GROUP)
-        for g, rows in self._members(t):
-            out[rows] += _log_share(y[rows] @ w["member"][g] + w["member_bias"][g], t[rows] % GROUP)
+        blocks = [slice(i, i + BLOCK) for i in range(0, len(inputs), BLOCK)]
+        w, y, t = self.w, np.concatenate([self._forward(inputs[b], before[b])["y"] for b in blocks], 1), targets.ravel()
+        out = _log_share(_logits(w["group"], w["group_bias"], y), t // GROUP)
+        order, parts = self._members(t)
+        y, own, found = y.take(order, 1), t[order] % GROUP, np.empty(len(order), np.float32)
+        for g, part in parts:
+            found[part] = _log_share(_logits(w["member"][g], w["member_bias"][g], y[:, part]), own[part])
+        out[order] += found
         return out.reshape(targets.shape)
 
     def gradient(self, inputs: np.ndarray, before: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
@@ -96,24 +117,29 @@ class Attention:
         w, f = self.w, self._forward(inputs, before)
         flat = lambda t: t.reshape(-1, t.shape[-1])
         y, t, weight = f["y"], targets.ravel(), (counted / counted.sum()).astype(np.float32).ravel()
-        p = _error(y @ w["group"] + w["group_bias"], t // GROUP, weight)
-        g = {"group": y.T @ p, "group_bias": p.sum(0), "member": np.zeros_like(w["member"]), "member_bias": np.zeros_like(w["member_bias"])}
-        dy = p @ w["group"].T
-        for k, rows in self._members(t):
-            p = _error(y[rows] @ w["member"][k] + w["member_bias"][k], t[rows] % GROUP, weight[rows])
-            g["member"][k], g["member_bias"][k] = y[rows].T @ p, p.sum(0)
-            dy[rows] += p @ w["member"][k].T
+        p = _error(_logits(w["group"], w["group_bias"], y), t // GROUP, weight)
+        g = {"group": y @ p.T, "group_bias": p.sum(1), "member": np.zeros_like(w["member"]), "member_bias": np.zeros_like(w["member_bias"])}
+        dy = w["group"] @ p
+        order, parts = self._members(t)
+        y, own, weight, more = y.take(order, 1), t[order] % GROUP, weight[order], np.empty((WIDTH, len(order)), np.float32)
+        for k, part in parts:
+            p = _error(_logits(w["member"][k], w["member_bias"][k], y[:, part]), own[part], weight[part])
+            g["member"][k], g["member_bias"][k] = y[:, part] @ p.T, p.sum(1)
+            more[:, part] = w["member"][k] @ p
+        dy = np.ascontiguousarray(dy.T)
+        dy[order] += more.T
         dy = dy.reshape(f["z"].shape)
-        dh = (dy @ w["down"].T) * (f["h"] > 0)
+        dh = _times(dy, w["down"].T) * (f["h"] > 0)
         g["down"], g["up"] = flat(f["h"]).T @ flat(dy), flat(f["z"]).T @ flat(dh)
-        dz = dy + dh @ w["up"].T
+        dz = dy + _times(dh, w["up"].T)
         da = dz @ f["v"].transpose(0, 2, 1)
-        ds = f["a"] * (da - (da * f["a"]).sum(2, keepdims=True)) * np.float32(WIDTH**-0.5)
+        da -= _times(da * f["a"], _ONES)
+        ds = da * f["a"]
         dq, dk, dv = ds @ f["k"], ds.transpose(0, 2, 1) @ f["q"], f["a"].transpose(0, 2, 1) @ dz
-        own = f["x"][:, CONTEXT - STRIDE :]
-        g["query"], g["key"], g["value"] = flat(own).T @ flat(dq), flat(f["x"]).T @ flat(dk), flat(f["x"]).T @ flat(dv)
-        dx = dk @ w["key"].T + dv @ w["value"].T
-        dx[:, CONTEXT - STRIDE :] += dz + dq @ w["query"].T
+        dq *= np.float32(WIDTH**-0.5)
+        g["query"], g["key"], g["value"] = flat(f["own"]).T @ flat(dq), flat(f["x"]).T @ flat(dk), flat(f["x"]).T @ flat(dv)
+        dx = _times(dk, w["key"].T) + _times(dv, w["value"].T)
+        dx[:, CONTEXT - STRIDE :] += dz + _times(dq, w["query"].T)
         g["place"], g["embed"] = dx.sum(0), np.zeros_like(w["embed"])
         order = np.argsort(inputs, axis=None)
         used, first = np.unique(inputs.ravel()[order], return_index=True)

@@ -41,7 +41,7 @@ SEED = 3
 #: Most frequent words whose counts every task gets.
 FREQUENT_WORDS = 1 << 18
 SLICE_BYTES = 4 << 20
-BATCH = 512
+BATCH = 2048
 
 
 @dataclass

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from lifeboat.llm.attention import CONTEXT, GROUP, STRIDE, Attention, windows
 from lifeboat.llm.language_id import fit_profiles, identify
@@ -76,3 +77,19 @@ def test_network_learns_from_every_text_however_often_one_is_repeated(spark, wor
     docs = spark.createDataFrame([(i, texts[i % 2], i < 2) for i in range(4_200)], "doc_id long, text string, held_out boolean")
     for r in score_texts(docs, read_model()).where("held_out").collect():
         assert r.score > r.base_score / 2
+
+
+def test_attention_scores_windows_alike_alone_and_together():
+    rng = np.random.default_rng(0)
+    network, n = Attention(), 150
+    inputs, targets = rng.integers(0, network.rare + 1, (n, CONTEXT)), rng.integers(0, network.rare + 1, (n, STRIDE))
+    before = np.where(np.arange(n) % 3, 0, CONTEXT - STRIDE)
+    together = network.log_probs(inputs, before, targets)
+    alone = [network.log_probs(inputs[i : i + 1], before[i : i + 1], targets[i : i + 1])[0] for i in range(n)]
+    np.testing.assert_allclose(together, alone, atol=1e-4)
+    # A step along the gradient changes the mean loss as the gradient says.
+    slope, counted = network.gradient(inputs, before, targets, np.ones((n, STRIDE), bool)), -together.mean(dtype=float)
+    for name, g in slope.items():
+        network.w[name] -= np.float32(1e-3 / np.linalg.norm(g)) * g
+    expected = 1e-3 * sum(np.linalg.norm(g) for g in slope.values())
+    assert counted + network.log_probs(inputs, before, targets).mean(dtype=float) == pytest.approx(expected, rel=0.1)
