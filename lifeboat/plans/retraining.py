@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifeboat.functions import recipe as R
-from lifeboat.operators.current import current_records
+from lifeboat.plans import features as FT
 from lifeboat.plans import training as TRN
 from lifeboat.plans.manifest import manifest
 from lifeboat.session import job_folder
@@ -68,7 +68,7 @@ def retrain_with_arrivals(spark: SparkSession, data_dir: str, environment: str =
     stops the rest. Returns the saved predictions of every complete feature row.
     """
     raw = land_with_arrivals(spark, data_dir, schema)
-    features = _land(R.build_features(current_records(raw)), schema, "features")
+    features = _land(FT.current_features(raw), schema, "features")
     model = f"{schema}.survival_model"
     _, predictions = TRN.publish_from_table(spark, features, root, model, trials, seed=seed)
     TRN.validate_table(spark, features, environment, root, model)
