@@ -164,3 +164,13 @@ def test_workflow_profiles_the_features_it_trains_on(spark, sf0001, tmp_path):
     path = job_folder(spark, "tables", "features_dev")
     assert spark.read.parquet(path + "_row_count").first().n_rows == spark.read.parquet(path).count()
     assert spark.read.parquet(path + "_summary").count() == 22 and spark.read.parquet(path + "_label_correlation").count() == 21
+
+
+def test_publishing_leaves_no_intermediate_tables(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(TRN, "store", lambda spark, root=None: ModelStore(spark, root or str(tmp_path)))
+    runs = job_folder(spark, "runs").removeprefix("file://")
+    before = set(os.listdir(runs)) if os.path.exists(runs) else set()
+    predictions = TRN.train_and_publish(spark, sf0001, max_evals=1)
+    assert not [x for x in set(os.listdir(runs)) - before if x.startswith(("features", "split"))]
+    assert not os.path.exists(tmp_path / "runs")
+    assert predictions.count() == TRN.usable(FT.features(spark, sf0001)).count()
